@@ -15,6 +15,7 @@ The policy values live in :class:`LoanPolicy` and can be changed per run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -340,8 +341,29 @@ def apply_loan_policy(requests: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
     ``credit_rejected`` and ``insurance_row``.
     """
     df = _init_columns(loan_inputs(requests, as_of))
-    return apply_flow(df, loan_tasks(policy), messages_col="messages", fired_col="fired_rules",
-                      tasks_col="tasks", sort_within_task=True)
+    out = apply_flow(df, loan_tasks(policy), messages_col="messages", fired_col="fired_rules",
+                     tasks_col="tasks", sort_within_task=True)
+    return observe_decisions(out)
+
+
+def observe_decisions(decisions: DataFrame, name: str | None = None) -> DataFrame:
+    """Count decisions, valid requests, approvals and approvals above 5% as
+    the rows stream past (``DataFrame.observe``), for run reports.
+
+    The observation point also ends the policy's projection chain for the
+    optimizer: a filter on a decision column (``approved``, say) is applied
+    to the decided rows instead of being rewritten into the input scan with
+    every rule inlined, which would grow the predicate with each rule that
+    reads an earlier result.
+    """
+    name = name or f"loan_decisions_{uuid.uuid4().hex[:12]}"
+    return decisions.observe(
+        name,
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_if(F.col("valid_data")).alias("valid"),
+        F.count_if(F.col("approved")).alias("approved"),
+        F.count_if(F.col("approved") & (F.col("yearly_interest_rate") > F.lit(0.05))).alias("approved_above_5pct"),
+    )
 
 
 def decide_loans(requests: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
