@@ -274,7 +274,8 @@ def latency_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def decision_event_envelopes(decided: DataFrame, inputs: bool = True, outputs: bool = True, trace: bool = True,
-                             key: str = "request_id", time_col: str = "received_at") -> DataFrame:
+                             key: str = "request_id", time_col: str = "received_at",
+                             extra: list[str] | None = None) -> DataFrame:
     """One event envelope per decision; the three switches choose its sections.
 
     ``event_id`` is derived from the request key and arrival time, so a replay
@@ -299,7 +300,7 @@ def decision_event_envelopes(decided: DataFrame, inputs: bool = True, outputs: b
                     lambda r: F.struct(F.lit("rule").alias("type"), r.alias("name"))).alias("decision-events")))
     event_id = F.sha2(F.concat_ws("|", F.col(key).cast("string"), F.col(time_col).cast("string")), 256)
     return decided.select(
-        event_id.alias("event_id"), F.col(key).alias(key), F.col(time_col).alias(time_col),
+        event_id.alias("event_id"), F.col(key).alias(key), F.col(time_col).alias(time_col), *(extra or []),
         (F.to_json(F.struct(borrower.alias("borrower"), loan.alias("loan")), opts) if inputs
          else F.lit(None).cast("string")).alias("inputs_json"),
         (F.to_json(F.struct(report.alias("report"), F.col("grade").alias("grade"), F.col("score").alias("score")),
