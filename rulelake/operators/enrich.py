@@ -74,12 +74,13 @@ def recommendation_candidates(offers: DataFrame, products: DataFrame) -> DataFra
     """Every client of ``offers`` paired with every product, ineligible and zero-scored.
 
     The product list is a small reference table (broadcast after a size
-    check); the clients are deduplicated by a hash aggregation first.
+    check); the clients are deduplicated by a hash aggregation first.  A
+    client's attributes are taken as their non-null value across its offers.
     """
     from rulelake.operators.lookups import broadcast_if_small
 
-    clients = offers.groupBy("client_id").agg(F.first("client_age").alias("client_age"),
-                                              F.first("client_income").alias("client_income"))
+    clients = offers.groupBy("client_id").agg(F.max("client_age").alias("client_age"),
+                                              F.max("client_income").alias("client_income"))
     catalog = broadcast_if_small(products.select("product_id", "product_family"))
     return (clients.crossJoin(catalog)
             .select("client_id", "product_id", "client_age", "client_income", "product_family",

@@ -111,4 +111,5 @@ def apply_scorecard(df: DataFrame, score_col: str = "credit_score",
     for f in flags:
         count = count + F.when(F.col(f) == 1, 1).otherwise(0)
     raw = (F.lit(score_weight) * F.col(score_col) + F.lit(flag_weight) * count) / F.lit(scale)
-    return df.withColumns({"flags": count.cast("int"), "fraud_risk": F.least(raw, F.lit(cap))})
+    risk = F.when(F.col(score_col).isNotNull(), F.least(raw, F.lit(cap)))
+    return df.withColumns({"flags": count.cast("int"), "fraud_risk": risk})

@@ -87,3 +87,41 @@ def date_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
                             columns=["birth_date", "start_date", "months"])
     return enrich.date_features(reqs, as_of).select("request_id", "age", "days_to_start", "start_month",
                                                     "end_date")
+
+
+# Expected results in DuckDB SQL over the same tables (used by the tests).
+
+SMALL_LOAN_MONTHLY = """CASE WHEN amount IS NULL OR duration IS NULL OR rate IS NULL THEN NULL
+            WHEN duration = 0 THEN 'Infinity'::DOUBLE
+            WHEN rate = 0 THEN amount::DOUBLE / duration
+            ELSE (rate / 12) * amount / (1 - pow(1 + rate / 12, -duration)) END"""
+
+SCORECARD_SQL = """
+SELECT loan_id, flags,
+       CASE WHEN credit_score IS NOT NULL THEN least(1.0, (credit_score + 100.0 * flags) / 1200.0) END AS fraud_risk
+FROM (SELECT DISTINCT loan_id, credit_score,
+             CAST((CASE WHEN proof_of_income = 1 THEN 1 ELSE 0 END) + (CASE WHEN existing_customer = 1 THEN 1 ELSE 0 END)
+                  + (CASE WHEN loan_secured = 1 THEN 1 ELSE 0 END) + (CASE WHEN guarantor = 1 THEN 1 ELSE 0 END)
+                  AS INTEGER) AS flags
+      FROM small_loans)
+"""
+
+SMALL_LOAN_REPAYMENT_SQL = f"""
+SELECT loan_id, CAST(floor((duration + 11) / 12.0) AS INTEGER) AS years, m AS monthly, 12 * m AS yearly
+FROM (SELECT DISTINCT loan_id, duration, {SMALL_LOAN_MONTHLY} AS m FROM small_loans)
+"""
+
+AFFORDABILITY_SQL = f"""
+SELECT loan_id,
+       CASE WHEN income IS NULL OR income = 0 THEN NULL ELSE amount::DOUBLE / income END AS amount_on_income,
+       CASE WHEN income IS NULL OR income = 0 THEN NULL ELSE 12 * m / income END AS repayment_on_income
+FROM (SELECT DISTINCT loan_id, income, amount, {SMALL_LOAN_MONTHLY} AS m FROM small_loans)
+"""
+
+CANDIDATES_SQL = """
+SELECT c.client_id, p.product_id, c.client_age, c.client_income, p.product_family,
+       false AS eligible, 0.0 AS propensity_score
+FROM (SELECT client_id, max(client_age) AS client_age, max(client_income) AS client_income
+      FROM product_offers GROUP BY client_id) AS c
+CROSS JOIN offer_products AS p
+"""

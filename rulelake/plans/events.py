@@ -57,3 +57,11 @@ def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate latency percentiles per ruleset and day."""
     return ev.latency_quantiles(_distinct_raw(spark, data_dir))
+
+
+# Expected result in DuckDB SQL over the same tables (used by the tests).
+PAYLOAD_KEY_COUNTS_SQL = """
+SELECT k AS key, count(*) AS events
+FROM (SELECT unnest(map_keys(data)) AS k FROM series_events WHERE data IS NOT NULL)
+GROUP BY k
+"""

@@ -171,3 +171,18 @@ def validation_failure_summary(spark: SparkSession, data_dir: str, as_of: dt.dat
     df = loan_inputs(load_current_requests(spark, data_dir, ["channel"]), as_of)
     df = df.select("channel", *[checks[c].alias(f"{c}_ok") for c in VALIDATION_CHECKS])
     return kpis.failure_summary(df, VALIDATION_CHECKS, by="channel")
+
+
+# Expected result in DuckDB SQL over the same tables (used by the tests).
+AMOUNT_HISTOGRAM_SQL = """
+WITH cur AS (
+  SELECT amount FROM (
+    SELECT amount, row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC) AS rn FROM applications)
+  WHERE rn = 1 AND amount IS NOT NULL),
+b AS (SELECT CAST(min(amount) AS DOUBLE) AS lo, CAST(max(amount) AS DOUBLE) AS hi FROM cur)
+SELECT CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * (hi - lo) / 20 AS lower, lo + bin * (hi - lo) / 20 AS upper,
+       count(*) AS requests
+FROM (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((amount - lo) * 20 / (hi - lo)) + 1, 20) END AS bin, lo, hi
+      FROM cur, b)
+GROUP BY bin, lo, hi
+"""

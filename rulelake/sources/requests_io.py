@@ -142,7 +142,7 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so its lines keep their 1-based numbers; line
     endings may be LF or CRLF.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n", -1)
     return files.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
