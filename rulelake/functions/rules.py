@@ -130,7 +130,15 @@ class DecisionTable:
         return names
 
     def row_number(self) -> Column:
-        """First matching row as a 1-based int column, null when none."""
+        """First matching row as a 1-based int column, null when none.
+
+        Tables whose conditions are all bands and literals are compiled to one
+        SQL ``CASE`` parsed in a single call; others are built column by column.
+        """
+        texts = [_row_sql(row) for row in self.rows]
+        if self.rows and all(t is not None for t in texts):
+            branches = " ".join(f"WHEN {t} THEN {k}" for k, t in enumerate(texts, start=1))
+            return F.expr(f"CAST(CASE {branches} END AS INT)")
         expr = None
         for k, row in enumerate(self.rows, start=1):
             cond = _row_condition(row)
@@ -138,6 +146,44 @@ class DecisionTable:
         return expr.cast("int") if expr is not None else F.lit(None).cast("int")
 
 
+def _sql_literal(value: Any) -> str | None:
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        if value != value or value in (float("inf"), float("-inf")):
+            return None
+        return repr(value) + "D"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return None
+
+
+def _row_sql(row: TableRow) -> str | None:
+    """SQL text of a row's conditions, or None when one is not a band or literal."""
+    parts = []
+    for name, test in row.when.items():
+        col = "`" + name.replace("`", "``") + "`"
+        if isinstance(test, Band):
+            for bound, op in ((test.lo, ">="), (test.hi, "<")):
+                if bound is not None:
+                    lit = _sql_literal(bound)
+                    if lit is None:
+                        return None
+                    parts.append(f"{col} {op} {lit}")
+            if test.lo is None and test.hi is None:
+                parts.append(f"{col} IS NOT NULL")
+        elif isinstance(test, Column):
+            return None
+        else:
+            lit = _sql_literal(test)
+            if lit is None:
+                return None
+            parts.append(f"{col} = {lit}")
+    return "coalesce(" + (" AND ".join(f"({p})" for p in parts) if parts else "TRUE") + ", FALSE)"
+
+
 def _row_condition(row: TableRow) -> Column:
     parts = []
     for name, test in row.when.items():
@@ -186,19 +232,14 @@ class _Trace:
 
 
 def _apply_rule(df: DataFrame, rule: Rule, guard: Column | None, trace: _Trace, task: str) -> DataFrame:
+    """One projection per rule: the condition is kept as a hidden column for
+    the trace and inlined into the rule's own assignments."""
     cond_name = trace.new("c")
     cond = F.coalesce(as_column(rule.condition), F.lit(False)) if rule.condition is not None else F.lit(True)
-    if guard is not None:
-        ran = guard
-        df = df.withColumn(cond_name, cond)
-        hit = ran & F.col(cond_name)
-        miss = ran & ~F.col(cond_name)
-    else:
-        df = df.withColumn(cond_name, cond)
-        hit = F.col(cond_name)
-        miss = ~F.col(cond_name)
+    hit = cond if guard is None else guard & cond
+    miss = ~cond if guard is None else guard & ~cond
 
-    updates: dict[str, Column] = {}
+    updates: dict[str, Column] = {cond_name: cond}
     targets = list(dict.fromkeys(list(rule.then) + list(rule.otherwise)))
     for target in targets:
         current = F.col(target) if target in df.columns else F.lit(None)
@@ -221,13 +262,17 @@ def _apply_rule(df: DataFrame, rule: Rule, guard: Column | None, trace: _Trace,
         updates[msg_name] = expr.cast("string")
         trace.messages.append(msg_name)
 
-    fired = (hit | miss) if rule.has_else else hit
+    kept = F.col(cond_name)
+    ran = F.lit(True) if guard is None else guard
+    fired = ran if rule.has_else else (ran & kept)
     trace.fired.append((task, F.when(fired, F.lit(rule.name))))
-    return df.withColumns(updates) if updates else df
+    return df.withColumns(updates)
 
 
 def _apply_table(df: DataFrame, table: DecisionTable, guard: Column | None, trace: _Trace,
                  task: str) -> DataFrame:
+    """One projection per table: the chosen row number is computed once as a
+    hidden column by a nested projection-free expression and reused."""
     idx_name = trace.new("t")
     idx = table.row_number()
     if guard is not None:
