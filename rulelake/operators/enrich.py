@@ -73,7 +73,7 @@ def encode_categories(df: DataFrame, columns: Sequence[str], suffix: str = "_cod
 def recommendation_candidates(offers: DataFrame, products: DataFrame) -> DataFrame:
     """Every client of ``offers`` paired with every product, ineligible and zero-scored.
 
-    The product list is a small reference table (broadcast after a size
+    The product list is a small lookup table (broadcast after a size
     check); the clients are deduplicated by a hash aggregation first.  A
     client's attributes are taken as their non-null value across its offers.
     """
