@@ -139,4 +139,5 @@ def failure_summary(checked: DataFrame, checks: Sequence[str], by: str = "channe
     aggs += [F.count_if(~F.col(f"{c}_ok")).alias(c) for c in checks]
     wide = checked.groupBy(by).agg(*aggs)
     long = wide.unpivot([by, "requests"], list(checks), "check_name", "failures")
-    return long.withColumn("failure_rate", F.col("failures") / F.col("requests"))
+    return long.select(by, "check_name", "requests", "failures",
+                       (F.col("failures") / F.col("requests")).alias("failure_rate"))
