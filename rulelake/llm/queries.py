@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulelake.llm.fingerprints import compare_with_edits
+from rulelake.llm.fuzzy_lines import drop_repeated_lines
 from rulelake.llm.language_id import identify_languages, learn_languages
+from rulelake.llm.language_model import score_documents
 from rulelake.llm.mixing import mix_sources, word_count
 from rulelake.llm.near_duplicates import near_duplicates
 from rulelake.llm.packing import pack, token_pieces
@@ -64,3 +67,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether it is kept."""
     return repetition_report(read_table(spark, data_dir, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
+    compared = compare_with_edits(read_table(spark, data_dir, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+                           "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def fuzzy_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, nearly or exactly, an earlier one."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document's words are, given the word before, in the language of the whole corpus."""
+    return score_documents(read_table(spark, data_dir, "documents"))
