@@ -5,8 +5,8 @@ smallest hash of each bin is kept and empty bins borrow from others. Documents
 that agree in a band of the sketch share a bucket; a bucket links its members
 to one centre only, so links grow with the documents and not with their pairs.
 Links are confirmed on the full shingle sets. Documents whose buckets still
-hold several groups are then compared by their rarest shingles, which finds
-the links that the centres missed.
+hold several groups are then tied by their rarest shingles as well, which
+finds links that the centres missed.
 """
 
 from __future__ import annotations
@@ -118,7 +118,9 @@ def _missed_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
 
     Two sets over the threshold share so much that, with all shingles in one
     order, the first few of each (those that they can afford to lose, and one
-    more) have a member in common. Rarest first keeps these lists short.
+    more) have a member in common. Rarest first, documents that were copied
+    from each other meet at the changes that only they have. Each shingle
+    ties its documents to the first and the last of them.
     """
     each = sets.join(groups, "doc_id").select("doc_id", "grp", F.size("shingles").alias("n"), "shingles")
     flat = each.select("doc_id", F.explode("shingles").alias("shingle"))
@@ -126,13 +128,12 @@ def _missed_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("docs", "shingle"))).alias("ranked")))
     spare = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     lists = (ranked.join(each.select("doc_id", "grp", "n"), "doc_id")
-             .select("doc_id", "grp", "n", F.explode(F.slice("ranked", 1, spare)).alias("x"))
-             .where("x.docs > 1").select("doc_id", "grp", "n", F.col("x.shingle").alias("shingle")))
-    other = lists.toDF("b", "other_grp", "other_n", "shingle")
-    return (lists.join(other, "shingle")
-            .where((F.col("grp") < F.col("other_grp"))
-                   & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+             .select("doc_id", "grp", F.explode(F.slice("ranked", 1, spare)).alias("x"))
+             .where("x.docs > 1").select("doc_id", "grp", F.col("x.shingle").alias("shingle")))
+    ends = lists.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                        F.min("grp").alias("one"), F.max("grp").alias("other")).where("one < other")
+    return (lists.join(ends, "shingle").select("doc_id", F.explode(F.array("low", "high")).alias("b"))
+            .where("doc_id != b").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
