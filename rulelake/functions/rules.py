@@ -269,6 +269,16 @@ def _apply_rule(df: DataFrame, rule: Rule, guard: Column | None, trace: _Trace,
     return df.withColumns(updates)
 
 
+def _chosen_value(chosen: Column, values: list[Column], constant: bool) -> Column:
+    """The value of row number ``chosen``. Computed values of other rows are never evaluated."""
+    if constant:
+        return F.try_element_at(F.array(*values), chosen)
+    cases = F.when(chosen == 1, values[0])
+    for number, value in enumerate(values[1:], 2):
+        cases = cases.when(chosen == number, value)
+    return cases
+
+
 def _apply_table(df: DataFrame, table: DecisionTable, guard: Column | None, trace: _Trace,
                  task: str) -> DataFrame:
     """One projection per table: the chosen row number is computed once as a
@@ -282,18 +292,19 @@ def _apply_table(df: DataFrame, table: DecisionTable, guard: Column | None, trac
     updates: dict[str, Column] = {}
     for target in table.output_columns():
         values = []
+        constant = all(target in row.outputs and not isinstance(row.outputs[target], Column) for row in table.rows)
         for row in table.rows:
             if target in row.outputs:
                 values.append(as_column(row.outputs[target]))
             else:
                 values.append(F.col(target) if target in df.columns else F.lit(None))
         current = F.col(target) if target in df.columns else F.lit(None)
-        updates[target] = F.when(chosen.isNotNull(), F.try_element_at(F.array(*values), chosen)).otherwise(current)
+        updates[target] = F.when(chosen.isNull(), current).otherwise(_chosen_value(chosen, values, constant))
     if any(row.message is not None for row in table.rows):
         msg_name = trace.new("m")
         values = [as_column(row.message).cast("string") if row.message is not None else F.lit(None).cast("string")
                   for row in table.rows]
-        updates[msg_name] = F.try_element_at(F.array(*values), chosen)
+        updates[msg_name] = _chosen_value(chosen, values, not any(isinstance(row.message, Column) for row in table.rows))
         trace.messages.append(msg_name)
     if table.row_column:
         updates[table.row_column] = chosen

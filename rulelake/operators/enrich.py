@@ -49,13 +49,11 @@ def encode_categories(df: DataFrame, columns: Sequence[str], suffix: str = "_cod
     A label's code is its 0-based position among the column's distinct
     trimmed, lower-cased values in code-point order; null stays null.  The
     dictionaries (one row per column and distinct label) are built by one
-    distributed aggregation and joined back per column; each is broadcast only
-    after its size is checked, so nothing is collected to the driver.
+    distributed aggregation and joined back per column, as the planner sees fit
+    for their size.
     """
     from pyspark.sql import Window
 
-    from rulelake.operators.lookups import broadcast_if_small
-
     norm = {c: F.lower(F.trim(F.col(c))) for c in columns}
     labels = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), norm[c].alias("label"))
                                             for c in columns])).alias("e"))
@@ -66,22 +64,19 @@ def encode_categories(df: DataFrame, columns: Sequence[str], suffix: str = "_cod
     for c in columns:
         d = ranked.where(F.col("column") == c).select(F.col("label").alias(f"__l_{c}"),
                                                       F.col("code").alias(f"{c}{suffix}"))
-        out = out.join(broadcast_if_small(d), norm[c] == F.col(f"__l_{c}"), "left").drop(f"__l_{c}")
+        out = out.join(d, norm[c] == F.col(f"__l_{c}"), "left").drop(f"__l_{c}")
     return out
 
 
 def recommendation_candidates(offers: DataFrame, products: DataFrame) -> DataFrame:
     """Every client of ``offers`` paired with every product, ineligible and zero-scored.
 
-    The product list is a small lookup table (broadcast after a size
-    check); the clients are deduplicated by a hash aggregation first.  A
+    The clients are deduplicated by a hash aggregation first.  A
     client's attributes are taken as their non-null value across its offers.
     """
-    from rulelake.operators.lookups import broadcast_if_small
-
     clients = offers.groupBy("client_id").agg(F.max("client_age").alias("client_age"),
                                               F.max("client_income").alias("client_income"))
-    catalog = broadcast_if_small(products.select("product_id", "product_family"))
+    catalog = products.select("product_id", "product_family")
     return (clients.crossJoin(catalog)
             .select("client_id", "product_id", "client_age", "client_income", "product_family",
                     F.lit(False).alias("eligible"), F.lit(0.0).alias("propensity_score")))

@@ -5,8 +5,7 @@ Traces are JSON trees of task and rule nodes (children under
 ``"decision-events"``).  They are unfolded level by level inside one row:
 each level is one array column computed from the previous one, so a whole
 tree is flattened in a single projection with no UDF, no self-join and no
-shuffle, and the same code runs on a stream.  Payloads are walked the same
-way with ``VARIANT`` values, which keeps each leaf as JSON text.
+shuffle, and the same code runs on a stream.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rulelake.functions.payloads import payload_leaves
+
 MAX_TRACE_DEPTH = 8
-MAX_PAYLOAD_DEPTH = 8
 
 NODE = T.StructType([
     T.StructField("type", T.StringType()),
@@ -41,7 +41,8 @@ def outcome(type_text: Column) -> Column:
 def one_copy_per_id(events: DataFrame, key: str = "id", order: str | None = "landed_at") -> DataFrame:
     """Drop redeliveries: one row per event id, the first landed copy.
 
-    A hash aggregation with partial aggregation: repeats collapse map-side.
+    Repeats collapse before the shuffle, which moves all columns of ``events``:
+    select those that are needed first.
     """
     if order is None or order not in events.columns:
         return events.dropDuplicates([key])
@@ -154,47 +155,6 @@ def flatten_nodes(events: DataFrame, key: str = "id") -> DataFrame:
 # Payloads and the time-series form
 
 
-def _as_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
-def _leaf_text(v: Column) -> Column:
-    return F.when(~F.is_variant_null(v), F.to_json(v))
-
-
-def payload_leaves(df: DataFrame, json_col: str, prefix: Column, out: str,
-                   max_depth: int = MAX_PAYLOAD_DEPTH) -> DataFrame:
-    """Adds ``out``: ``array<struct<key, value>>`` of every leaf of a JSON
-    object, keys joined by dots after ``prefix``; arrays are leaves, values
-    are JSON text and JSON nulls are nulls."""
-    entries = F.map_entries(_as_object(F.try_parse_json(F.col(json_col))))
-    level_cols = []
-    leaf_cols = []
-    cur = f"__{out}_e0"
-    df = df.withColumn(cur, F.transform(F.coalesce(entries, F.array().cast(
-        "array<struct<key:string,value:variant>>")), lambda e: F.struct(
-        F.concat(prefix, e["key"]).alias("key"), e["value"].alias("value"))))
-    level_cols.append(cur)
-    for d in range(1, max_depth + 1):
-        last = d == max_depth
-        leaves = f"__{out}_l{d}"
-        src = F.col(cur)
-        is_obj = (lambda e: F.lit(False)) if last else (lambda e: _as_object(e["value"]).isNotNull())
-        df = df.withColumn(leaves, F.transform(F.filter(src, lambda e: ~is_obj(e)), lambda e: F.struct(
-            e["key"].alias("key"), _leaf_text(e["value"]).alias("value"))))
-        leaf_cols.append(leaves)
-        if last:
-            break
-        nxt = f"__{out}_e{d}"
-        df = df.withColumn(nxt, F.flatten(F.transform(F.filter(src, is_obj), lambda e: F.transform(
-            F.map_entries(_as_object(e["value"])), lambda c: F.struct(
-                F.concat(e["key"], F.lit("."), c["key"]).alias("key"), c["value"].alias("value"))))))
-        level_cols.append(nxt)
-        cur = nxt
-    df = df.withColumn(out, F.concat(*[F.col(c) for c in leaf_cols]))
-    return df.drop(*level_cols, *leaf_cols)
-
-
 def payload_prefix(source_id: Column) -> Column:
     """``<deployment>.<ruleset>.`` from a ruleset path; empty when there is none."""
     segs = F.filter(F.split(source_id, "/"), lambda s: s != "")
@@ -208,8 +168,12 @@ def events_to_timeseries(events: DataFrame) -> DataFrame:
     """Raw envelopes in the time-series form: header columns, one flat payload
     map and the task and rule name arrays (pre-order, root first)."""
     prefix = payload_prefix(F.col("source.id"))
-    df = payload_leaves(events, "input_parameters", F.concat(prefix, F.lit("in.")), "__in")
-    df = payload_leaves(df, "output_parameters", F.concat(prefix, F.lit("out.")), "__out")
+
+    def flat(payload: str, part: str) -> Column:
+        return F.transform(payload_leaves(payload), lambda e: F.struct(
+            F.concat(prefix, F.lit(part), e["key"]).alias("key"), e["value"].alias("value")))
+
+    df = events.withColumns({"__in": flat("input_parameters", "in."), "__out": flat("output_parameters", "out.")})
     df = with_trace_nodes(df, "decision_events", "__nodes")
     ordered = F.array_sort(F.col("__nodes"), lambda a, b: F.when(a["key"] < b["key"], -1)
                            .when(a["key"] > b["key"], 1).otherwise(0))
@@ -238,12 +202,6 @@ def count_keys(series: DataFrame, map_col: str = "data") -> DataFrame:
             .groupBy("key").agg(F.count(F.lit(1)).alias("events")))
 
 
-def count_tokens(df: DataFrame, text_col: str) -> DataFrame:
-    """How often each space-separated token occurs."""
-    return (df.select(F.explode(F.split(F.col(text_col), " ")).alias("key")).where(F.col("key") != "")
-            .groupBy("key").agg(F.count(F.lit(1)).alias("events")))
-
-
 def task_durations(raw_events: DataFrame, series: DataFrame) -> DataFrame:
     """Executions, total, mean and max milliseconds per task name, from raw
     trace task nodes and from the time-series name/duration arrays."""
@@ -278,16 +236,28 @@ def decision_event_envelopes(decided: DataFrame, inputs: bool = True, outputs: b
                              extra: list[str] | None = None) -> DataFrame:
     """One event envelope per decision; the three switches choose its sections.
 
-    ``event_id`` is derived from the request key and arrival time, so a replay
+    The inputs are those of ``with_sent_fields`` if it was applied before the
+    policy, which changes some of them. ``event_id`` is derived from the request key and arrival time, so a replay
     of the same arrival produces the same event.
     """
-    borrower = F.struct(F.col("first_name").alias("firstName"), F.col("last_name").alias("lastName"),
-                        F.col("ssn").alias("SSN"), F.unix_millis(F.col("birth_date").cast("timestamp")).alias("birth"),
-                        F.col("yearly_income").alias("yearlyIncome"), F.col("zip_code").alias("zipCode"),
-                        F.col("credit_score").alias("creditScore"))
-    loan = F.struct(F.col("months").alias("numberOfMonthlyPayments"),
-                    F.unix_millis(F.col("start_date").cast("timestamp")).alias("startDate"),
-                    F.col("amount").alias("amount"), F.col("loan_to_value").alias("loanToValue"))
+    names = decided.select("sent.*").columns if "sent" in decided.columns else decided.columns
+    given = {c: F.col(f"sent.{c}" if "sent" in decided.columns else c) for c in names}
+    spouse, bankruptcy = given.get("spouse"), given.get("bankruptcy")
+    borrower = F.struct(given["first_name"].alias("firstName"), given["last_name"].alias("lastName"),
+                        given["ssn"].alias("SSN"), F.unix_millis(given["birth_date"].cast("timestamp")).alias("birth"),
+                        given["yearly_income"].alias("yearlyIncome"), given["zip_code"].alias("zipCode"),
+                        given["credit_score"].alias("creditScore"),
+                        *([F.when(spouse.isNotNull(), F.struct(
+                            spouse["first_name"].alias("firstName"), spouse["last_name"].alias("lastName"),
+                            spouse["ssn"].alias("SSN"), spouse["yearly_income"].alias("yearlyIncome"),
+                            spouse["credit_score"].alias("creditScore"))).alias("spouse")] if spouse is not None else []),
+                        *([F.when(bankruptcy.isNotNull(), F.struct(
+                            F.unix_millis(bankruptcy["filed_on"].cast("timestamp")).alias("date"),
+                            bankruptcy["chapter"].alias("chapter"), bankruptcy["reason"].alias("reason")))
+                           .alias("latestBankruptcy")] if bankruptcy is not None else []))
+    loan = F.struct(given["months"].alias("numberOfMonthlyPayments"),
+                    F.unix_millis(given["start_date"].cast("timestamp")).alias("startDate"),
+                    given["amount"].alias("amount"), given["loan_to_value"].alias("loanToValue"))
     report = F.struct(F.col("valid_data").alias("validData"), F.col("approved").alias("approved"),
                       F.col("insurance_required").alias("insuranceRequired"),
                       F.col("insurance_rate").alias("insuranceRate"),

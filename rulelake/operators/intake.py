@@ -27,3 +27,12 @@ def current_requests(applications: DataFrame, key: str = "request_id", version_c
             .withColumn("__pick", F.row_number().over(latest_first))
             .where(F.col("__pick") == 1)
             .drop("__pick"))
+
+
+REQUEST_FIELDS = ("first_name", "last_name", "birth_date", "ssn", "zip_code", "credit_score", "yearly_income", "amount",
+                  "start_date", "months", "loan_to_value", "bankruptcy", "spouse")
+
+
+def with_sent_fields(requests: DataFrame) -> DataFrame:
+    """Keep the request as it was sent in ``sent``: the policy trims names and reads missing numbers as 0."""
+    return requests.withColumn("sent", F.struct(*[c for c in REQUEST_FIELDS if c in requests.columns]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,8 +68,7 @@ def kpi_table(decisions: DataFrame, kpis: Mapping[str, Column] | None = None, by
 def approval_distribution(decisions: DataFrame) -> DataFrame:
     """Decisions and their share per approval outcome."""
     counts = decisions.groupBy("approved").agg(F.count(F.lit(1)).alias("decisions"))
-    total = decisions.agg(F.count(F.lit(1))).scalar()
-    return counts.withColumn("share", F.col("decisions") / total)
+    return counts.withColumn("share", F.col("decisions") / F.sum("decisions").over(Window.partitionBy()))
 
 
 def approval_by_score(decisions: DataFrame, score_col: str = "credit_score") -> DataFrame:
@@ -104,16 +103,17 @@ def approval_grid(decisions: DataFrame, grids: Mapping[str, tuple[str, float]] |
 def amount_histogram(requests: DataFrame, bins: int = 20, col: str = "amount") -> DataFrame:
     """Requests per equal-width bin between the smallest and largest value.
 
-    The bounds come from one scalar aggregate; the largest value falls in the
+    Equal values are counted first, and bounds and bins come from those counts; the largest value falls in the
     last bin, and when all values are equal every row is bin 1.
     """
-    values = requests.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    lo = values.agg(F.min("v")).scalar()
-    hi = values.agg(F.max("v")).scalar()
+    values = (requests.groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("v").isNotNull()))
+    bounds = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = hi - lo
     bin_ = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - lo) * F.lit(bins) / width) + 1, F.lit(bins))).cast("int")
-    counted = values.withColumn("bin", bin_).groupBy("bin").agg(F.count(F.lit(1)).alias("requests"))
+    counted = values.withColumn("bin", bin_).groupBy("bin").agg(F.sum("n").alias("requests"))
     return counted.select(
         "bin",
         (lo + (F.col("bin") - 1) * width / F.lit(bins)).alias("lower"),
@@ -122,12 +122,6 @@ def amount_histogram(requests: DataFrame, bins: int = 20, col: str = "amount") -
     )
 
 
-def preview(decisions: DataFrame, n: int = 20, key: str = "request_id") -> DataFrame:
-    """The first ``n`` rows by ``key``: a top-n that keeps only n rows per
-    partition before merging."""
-    return decisions.orderBy(key).limit(n)
-
-
 def failure_summary(checked: DataFrame, checks: Sequence[str], by: str = "channel") -> DataFrame:
     """Requests and failures per group and check, zero counts included.
 

@@ -40,31 +40,23 @@ def apply_decision_service(df: DataFrame, factory: Callable[[], DecisionFunction
     return df.mapInPandas(run, schema)
 
 
-def equity_service(horizon: int = 480) -> DecisionFunction:
+def equity_service() -> DecisionFunction:
     """Example factory: month in which the borrower owns half of the loan.
 
-    Walks each loan's amortization schedule month by month (vectorised over
-    the batch); the month tables are built once per partition.
+    Solves the amortization formula for the month, vectorised over the batch:
+    half is repaid once the interest factor has grown to half its final value
+    plus a half. Loans without a term, an amount or a rate give null.
     """
-    months_axis = np.arange(1, horizon + 1, dtype=np.float64)
-
     def decide(batch: pd.DataFrame) -> pd.DataFrame:
         amount = batch["amount"].astype("float64").to_numpy()
-        n = batch["months"].astype("float64").to_numpy()
+        months = batch["months"].astype("float64").to_numpy()
         rate = batch["yearly_interest_rate"].astype("float64").to_numpy() / 12.0
-        half = np.full(len(batch), np.nan)
-        ok = (n > 0) & (amount > 0) & np.isfinite(rate)
-        if ok.any():
-            a, m, i = amount[ok], n[ok], rate[ok]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                growth = np.power(1.0 + i[:, None], months_axis[None, :])
-                total = np.power(1.0 + i, m)
-                remaining = np.where(i[:, None] > 0,
-                                     a[:, None] * (total[:, None] - growth) / (total[:, None] - 1.0),
-                                     a[:, None] * (1.0 - months_axis[None, :] / m[:, None]))
-            reached = remaining <= a[:, None] / 2.0
-            first = np.where(reached.any(axis=1), reached.argmax(axis=1) + 1.0, np.nan)
-            half[ok] = first
+        ok = (months > 0) & (amount > 0) & np.isfinite(rate)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            growth = np.log1p(rate)
+            exact = np.where(rate > 0, (np.logaddexp(months * growth, 0.0) - np.log(2.0)) / growth, months / 2.0)
+        # A month that is reached up to rounding counts as reached.
+        half = np.where(ok, np.maximum(np.ceil(exact - 1e-9), 1.0), np.nan)
         return pd.DataFrame({"request_id": batch["request_id"].to_numpy(),
                              "half_equity_month": pd.array(half, dtype="Float64").astype("Int64")})
 

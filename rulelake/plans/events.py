@@ -14,8 +14,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "decision_events")
 
 
-def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.one_copy_per_id(_raw(spark, data_dir))
+def _distinct_raw(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row for each event id with the given columns only: nothing else is read or shuffled."""
+    return ev.one_copy_per_id(_raw(spark, data_dir).select("id", *columns, "landed_at"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +26,19 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node of every stored execution trace."""
-    return ev.flatten_trace(_distinct_raw(spark, data_dir))
+    return ev.flatten_trace(_distinct_raw(spark, data_dir, "decision_events"))
 
 
 def task_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct child rules and subtasks of every traced task."""
-    return ev.task_children(_distinct_raw(spark, data_dir))
+    return ev.task_children(_distinct_raw(spark, data_dir, "decision_events"))
 
 
 def events_to_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events in the flattened time-series form."""
-    return ev.events_to_timeseries(_distinct_raw(spark, data_dir))
+    return ev.events_to_timeseries(_distinct_raw(
+        spark, data_dir, "timestamp", "type", "source", "total_duration_ms", "partition", "offset",
+        "input_parameters", "output_parameters", "decision_events"))
 
 
 def rekey_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +54,12 @@ def count_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time spent per task name across raw and flattened events."""
-    return ev.task_durations(_distinct_raw(spark, data_dir), read_table(spark, data_dir, "series_events"))
+    return ev.task_durations(_distinct_raw(spark, data_dir, "decision_events"), read_table(spark, data_dir, "series_events"))
 
 
 def decision_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate latency percentiles per ruleset and day."""
-    return ev.latency_quantiles(_distinct_raw(spark, data_dir))
+    return ev.latency_quantiles(_distinct_raw(spark, data_dir, "timestamp", "source", "total_duration_ms"))
 
 
 # Expected result in DuckDB SQL over the same tables (used by the tests).

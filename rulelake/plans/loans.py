@@ -124,9 +124,10 @@ def trace_decisions(spark: SparkSession, data_dir: str, level: str = "all") -> D
 
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` decisions by request id."""
-    df = decided(spark, data_dir).select("request_id", "last_name", "amount", "valid_data", "approved",
-                                         F.array_join("messages", "; ").alias("messages"))
-    return kpis.preview(df, n, "request_id")
+    first = load_current_requests(spark, data_dir).orderBy("request_id").limit(n)
+    return apply_loan_policy(first, DEFAULT_AS_OF).select(
+        "request_id", "last_name", "amount", "valid_data", "approved",
+        F.array_join("messages", "; ").alias("messages")).orderBy("request_id")
 
 
 def approval_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulelake.operators.lookups import broadcast_if_small
 from rulelake.operators.models import holdout_auc, train_and_score
 from rulelake.plans.datasets import CATEGORICAL, NUMERIC
 from rulelake.sources.tables import read_table
@@ -40,8 +39,7 @@ def credit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_scores(spark: SparkSession, data_dir: str):
     """Scored offers and the testing AUC (training rows: split ``training``)."""
     offers = read_table(spark, data_dir, "product_offers")
-    products = broadcast_if_small(read_table(spark, data_dir, "offer_products")
-                                  .select("product_id", "min_age", "min_income"))
+    products = read_table(spark, data_dir, "offer_products").select("product_id", "min_age", "min_income")
     df = offers.join(products, "product_id", "left").withColumns({
         "age_margin": F.col("client_age") - F.col("min_age"),
         "income_margin": F.col("client_income") - F.col("min_income"),
