@@ -69,7 +69,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition, end_id)
-        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared) if shared else None)
+        digested = zstandard.ZstdCompressionDict(shared) if shared else None
+        if digested:
+            digested.precompute_compress(level=3)  # once for all documents of the task
+        packer = zstandard.ZstdCompressor(level=3, dict_data=digested)
         shard, start = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         sizes: list[int] = []

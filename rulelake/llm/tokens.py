@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 # A word that is put between others to find their ends in one long encoding.
 _MARK = "!"
+_MARK_BYTES = _MARK.encode()
 
 
 def default_tokenizer() -> str:
@@ -24,6 +25,19 @@ def load_definition(path: str) -> str:
         return file.read()
 
 
+class _Numbers(dict):
+    """Numbers words as they are met and lists the new ones."""
+
+    def __init__(self, known):
+        super().__init__(known)
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class TextEncoder:
     """Encodes UTF-8 texts and ends each with ``end_id``.
 
@@ -40,38 +54,40 @@ class TextEncoder:
         parts = self._whole(["ab", "Cd,", "ab", _MARK])
         self._by_word = self._whole([f" ab\n\tCd,  ab {_MARK}"])[0] == sum(parts, []) and len(parts[3]) == 1
         self._mark_id = parts[3][0] if parts[3] else -1
-        self._index: dict[bytes | None, int] = {None: 0}  # None stands for the end of a text
+        # Each word's number, and where its ids are. None stands for the end of a text.
+        self._numbers = _Numbers({None: 0})
         self._ids = np.array([end_id], np.uint32)
-        self._sizes = np.ones(1, np.int64)
+        self._starts, self._sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         stay = self._keep // 4
-        self._index = dict(islice(self._index.items(), stay))
-        self._sizes = self._sizes[:stay]
-        self._ids = self._ids[:self._sizes.sum()]
+        self._numbers = _Numbers(islice(self._numbers.items(), stay))
+        self._starts, self._sizes = self._starts[:stay], self._sizes[:stay]
+        self._ids = self._ids[:(self._starts + self._sizes).max()]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words: in long runs with a mark between them, and alone if they hold the mark."""
-        plain = [w for w in words if _MARK.encode() not in w]
-        found: list[np.ndarray] = []
-        sizes: list[np.ndarray] = []
-        for at in range(0, len(plain), 500):
-            run = f" {_MARK} ".join(w.decode("utf-8", "replace") for w in plain[at:at + 500]) + f" {_MARK}"
+        order = sorted(range(len(words)), key=lambda at: _MARK_BYTES in words[at])
+        texts = [words[at].decode("utf-8", "replace") for at in order]
+        plain = next((k for k, at in enumerate(order) if _MARK_BYTES in words[at]), len(order))
+        found, sizes = [self._ids], []
+        for at in range(0, plain, 500):
+            run = f" {_MARK} ".join(texts[at:min(at + 500, plain)]) + f" {_MARK}"
             ids = np.array(self._whole([run])[0], np.uint32)
             marks = np.flatnonzero(ids == self._mark_id)
             sizes.append(np.diff(marks, prepend=-1) - 1)
             found.append(np.delete(ids, marks))
-        marked = [w for w in words if _MARK.encode() in w]
-        for ids in self._whole([w.decode("utf-8", "replace") for w in marked]):
+        for ids in self._whole(texts[plain:]):
             found.append(np.array(ids, np.uint32))
             sizes.append(np.array([len(ids)]))
-        for word in plain + marked:
-            self._index[word] = len(self._index)
-        self._ids = np.concatenate([self._ids, *found])
-        self._sizes = np.concatenate([self._sizes, *sizes])
+        size = np.concatenate(sizes)
+        starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[order], lengths[order] = len(self._ids) + np.cumsum(size) - size, size
+        self._ids = np.concatenate(found)
+        self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, lengths])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids end."""
@@ -84,15 +100,15 @@ class TextEncoder:
             words += text.split()
             words.append(None)
             ends.append(len(words))
-        if len(self._index) > self._keep:
+        if len(self._numbers) > self._keep:
             self._forget()
-        if new := set(words) - self._index.keys():
-            self._learn(list(new))
-        picked = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        picked = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        if self._numbers.new:
+            self._learn(self._numbers.new)
+            self._numbers.new = []
         sizes = self._sizes[picked]
         after = np.cumsum(sizes)
-        firsts = (np.cumsum(self._sizes) - self._sizes)[picked]
-        ids = self._ids[np.repeat(firsts - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
+        ids = self._ids[np.repeat(self._starts[picked] - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
         return ids, after[np.array(ends, np.int64) - 1] if ends else np.empty(0, np.int64)
 
 
