@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +49,19 @@ def chosen_phrases(words: list[bytes], window: int) -> np.ndarray:
 
 
 def _phrases(docs: DataFrame, window: int) -> DataFrame:
+    """Each document's chosen phrases, and a digest of its words if they fill a window."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [chosen_phrases(t.split(), window).view(np.int64) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["doc_id", "phrases"])
+            found, digests = [], []
+            for text in batch.column("text").to_pylist():
+                words = text.split()
+                found.append(chosen_phrases(words, window).view(np.int64))
+                digests.append(xxhash.xxh3_128_digest(b" ".join(words)) if len(words) >= window else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "phrases"])
 
-    return docs.mapInArrow(choose, "doc_id long, phrases array<long>")
+    return docs.mapInArrow(choose, "doc_id long, digest binary, phrases array<long>")
 
 
 def _occurrences(documents: list[list[bytes]], recurring: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -121,14 +128,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     the same result; rows without a doc_id stay whole.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    phrases = saved(_phrases(texts.where("doc_id is not null"), window), "passages").select(
-        "doc_id", F.explode("phrases").alias("phrase"))
+    known = texts.where("doc_id is not null")
+    chosen = saved(_phrases(known, window), "passages")
+    # All windows of a whole copy start earlier in the first one, so only that one is searched.
+    firsts = chosen.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = saved(chosen.select("doc_id", "digest").join(firsts.where("n > 1"), "digest").where("doc_id > first")
+                   .select("doc_id").distinct(), "passages")
+    phrases = chosen.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("phrases").alias("phrase"))
     recurring = phrases.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
     lists = phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
-    windows = _windows(texts.join(lists, "doc_id"), window)
+    windows = _windows(known.join(lists, "doc_id"), window)
     order = Window.partitionBy("key").orderBy("doc_id", "start")
     removed = (windows.withColumn("rank", F.rank().over(order)).where("known or rank > 1")
-               .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+               .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+               # A start of -1 stands for the whole document.
+               .unionByName(copies.select("doc_id", F.array(F.lit(-1)).alias("starts"))))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,6 +153,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                     rows.append((len(words), 0, b" ".join(words)))
                     continue
                 edges, at = np.zeros(len(words) + 1, np.int64), starts.values.to_numpy()
+                if at[0] < 0:
+                    rows.append((len(words), len(words), b""))
+                    continue
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + window, -1)
                 stays = np.cumsum(edges[:-1]) == 0
@@ -150,5 +167,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                  pa.array(kept_text, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return texts.join(removed, "doc_id", "left").mapInArrow(
+    # Both joins read the same rows, so that the texts are shuffled once.
+    others = texts.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    return known.join(removed, "doc_id", "left").unionByName(others).mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept_text string")
