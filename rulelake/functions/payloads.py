@@ -12,6 +12,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Sent to the workers by value, so that they need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +55,10 @@ def leaves(payload: str | None) -> list[dict]:
     return found
 
 
-@F.pandas_udf("array<struct<key:string,value:string>>")
+LEAVES = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))
+
+
+@F.pandas_udf(LEAVES)
 def payload_leaves(payloads: pd.Series) -> pd.Series:
     """``leaves`` of each payload."""
     return payloads.map(leaves)
