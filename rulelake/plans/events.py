@@ -16,7 +16,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_raw(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row for each event id with the given columns only: nothing else is read or shuffled."""
-    return ev.one_copy_per_id(_raw(spark, data_dir).select("id", *columns, "landed_at"))
+    events = _raw(spark, data_dir).select("id", *columns, "landed_at")
+    if "decision_events" in columns:
+        # Unfolding a trace takes far longer than reading it, so small shuffles keep all their partitions.
+        events = events.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    return ev.one_copy_per_id(events)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
