@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -65,5 +65,13 @@ def train_and_score(df: DataFrame, train_mask, label: F.Column, categorical: Seq
                                   labelCol="label", maxBins=64)
         stages = _feature_stages(categorical, numeric, one_hot=False)
     fitted = Pipeline(stages=[*stages, estimator]).fit(prepared.where(train_mask & F.col("label").isNotNull()))
-    scored = fitted.transform(prepared).withColumn("score", vector_to_array("probability")[1])
-    return scored, fitted
+    return _scored(fitted, prepared), fitted
+
+
+def _scored(fitted: PipelineModel, prepared: DataFrame) -> DataFrame:
+    return fitted.transform(prepared).withColumn("score", vector_to_array("probability")[1])
+
+
+def score_rows(fitted: PipelineModel, df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """Score other rows, which need no label, with a model of :func:`train_and_score`."""
+    return _scored(fitted, _prepare(df, categorical, numeric))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulelake.operators.models import holdout_auc, train_and_score
+from rulelake.operators.enrich import recommendation_candidates
+from rulelake.operators.models import holdout_auc, score_rows, train_and_score
 from rulelake.plans.datasets import CATEGORICAL, NUMERIC
+from rulelake.session import fresh_dir
 from rulelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -57,3 +60,32 @@ def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, auc = offer_scores(spark, data_dir)
     log.info("offer acceptance testing AUC %.4f", auc)
     return scored.select("offer_id", F.col("score").alias("acceptance_probability"))
+
+
+RECOMMENDATION_NUMERIC = ["client_age", "client_income", "age_margin", "income_margin"]
+
+
+def product_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products each client is eligible for, ranked by the learned chance that the client accepts them.
+
+    Learns from the labelled training offers. The area under the ROC curve
+    over the labelled testing offers of eligible pairs is written as JSON text
+    to a ``product-recommendations`` folder below ``spark.checkpoint.dir``.
+    """
+    offers = read_table(spark, data_dir, "product_offers")
+    limits = read_table(spark, data_dir, "offer_products")
+    margins = {"age_margin": F.col("client_age") - F.col("min_age"), "income_margin": F.col("client_income") - F.col("min_income")}
+    needs = limits.select("product_id", "min_age", "min_income")
+    _, fitted = train_and_score(offers.join(needs, "product_id").withColumns(margins), F.col("split") == "training",
+                                F.col("accepted"), OFFER_CATEGORICAL, RECOMMENDATION_NUMERIC, reg=0.3)
+    pairs = recommendation_candidates(offers, limits).drop("propensity_score").join(needs, "product_id").withColumns(margins)
+    eligible = pairs.where("age_margin >= 0 and income_margin >= 0")
+    scored = score_rows(fitted, eligible, OFFER_CATEGORICAL, RECOMMENDATION_NUMERIC).select(
+        "client_id", "product_id", F.col("score").alias("propensity_score"))
+    tested = offers.where("split = 'testing' and accepted is not null").select(
+        "client_id", "product_id", F.col("accepted").cast("double").alias("label")).join(scored, ["client_id", "product_id"])
+    report = {"testing_auc": holdout_auc(tested, probability="propensity_score")}
+    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(
+        fresh_dir(spark, "product-recommendations") + "/report")
+    best_first = Window.partitionBy("client_id").orderBy(F.desc("propensity_score"), "product_id")
+    return scored.withColumn("rank", F.row_number().over(best_first))

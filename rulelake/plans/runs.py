@@ -8,13 +8,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulelake.functions.features import ssn_parts
 from rulelake.operators import kpis
+from rulelake.operators.intake import with_sent_fields
 from rulelake.operators.policy import DEFAULT_AS_OF, apply_loan_policy
 from rulelake.plans.loans import POLICY_INPUTS, load_current_requests
 from rulelake.session import ensure_utc, fresh_dir
 from rulelake.sources import requests_io
 from rulelake.sources.decisions_io import read_decisions_csv as read_csv_files
-from rulelake.sources.decisions_io import save_decisions, write_decisions_csv
+from rulelake.sources.decisions_io import read_decisions_json as read_json_files
+from rulelake.sources.decisions_io import save_decisions, write_decisions_csv, write_decisions_json
 from rulelake.sources.tables import read_table
 
 RUN_COLUMNS = ["file_name", "line_no", "valid_data", "approved", "insurance_required", "monthly_repayment",
@@ -73,3 +76,27 @@ def read_decisions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                    "loan_to_value", "start_date"]})
     write_decisions_csv(as_given, path)
     return read_csv_files(spark, path)
+
+
+def stored_decisions(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Decision JSON files as typed rows, with trimmed names and the parts of the SSN.
+
+    ``multiline`` reads pretty-printed files.
+    """
+    stored = read_json_files(spark, path, multiline)
+    ssn = ssn_parts(F.col("ssn"))
+    return stored.select(
+        F.trim("first_name").alias("first_name"), F.trim("last_name").alias("last_name"), "birth_date",
+        *[ssn[part].alias(f"ssn_{part}") for part in ("area", "group", "serial")], "zip_code", "credit_score",
+        "yearly_income", "amount", "start_date", "months", "loan_to_value",
+        F.col("bankruptcy.filed_on").alias("bankruptcy_filed_on"), F.col("spouse.yearly_income").alias("spouse_income"),
+        "valid_data", "approved", "yearly_interest_rate", "monthly_repayment", "insurance_required", "insurance_rate",
+        "messages", "fired_rules")
+
+
+def read_decisions_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide current requests, store them as JSON lines with their traces and reload them from the files alone."""
+    path = fresh_dir(spark, "decisions-json") + "/decisions.json"
+    requests = with_sent_fields(load_current_requests(spark, data_dir, ["start_date", "spouse"]))
+    write_decisions_json(apply_loan_policy(requests, DEFAULT_AS_OF), path)
+    return stored_decisions(spark, path)
