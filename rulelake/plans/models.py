@@ -70,7 +70,7 @@ def product_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Learns from the labelled training offers. The area under the ROC curve
     over the labelled testing offers of eligible pairs is written as JSON text
-    to a ``product-recommendations`` folder below ``spark.checkpoint.dir``.
+    below ``rulelake/product-recommendations`` in ``spark.checkpoint.dir``.
     """
     offers = read_table(spark, data_dir, "product_offers")
     limits = read_table(spark, data_dir, "offer_products")
