@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 from itertools import islice
 
@@ -54,6 +55,9 @@ class TextEncoder:
         parts = self._whole(["ab", "Cd,", "ab", _MARK])
         self._by_word = self._whole([f" ab\n\tCd,  ab {_MARK}"])[0] == sum(parts, []) and len(parts[3]) == 1
         self._mark_id = parts[3][0] if parts[3] else -1
+        letters = " ".join([string.ascii_uppercase, *string.ascii_uppercase])
+        self._ignores_case = self._whole([letters]) == self._whole([letters.lower()])
+        self._special = [t.content.encode().lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         # Each word's number, and where its ids are. None stands for the end of a text.
         self._numbers = _Numbers({None: 0})
         self._ids = np.array([end_id], np.uint32)
@@ -62,6 +66,14 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, text: bytes) -> list[bytes]:
+        """The words of a text, in lower case where that changes no id: fewer of them are new then."""
+        if self._ignores_case:
+            lower = text.lower()
+            if not any(token in lower for token in self._special):
+                return lower.split()
+        return text.split()
+
     def _forget(self) -> None:
         stay = self._keep // 4
         self._numbers = _Numbers(islice(self._numbers.items(), stay))
@@ -97,7 +109,7 @@ class TextEncoder:
         words: list[bytes | None] = []
         ends = []
         for text in texts:
-            words += text.split()
+            words += self._words(text)
             words.append(None)
             ends.append(len(words))
         if len(self._numbers) > self._keep:
