@@ -8,7 +8,6 @@ word's own frequency.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,51 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulelake.llm.storage import saved
-from rulelake.llm.words import SPACES
+from rulelake.llm.words import mixed, span_hashes
 
-# The model's vocabulary: so many of the most common words have a number of their own,
-# all others share the numbers after them by their last three bytes. 0 begins a text.
-WORDS = 49_151
-ENDINGS = 16_384
 BACKOFF = 0.4
 
 
-def _vocabulary(texts: DataFrame) -> dict[bytes, int]:
-    """Numbers of the most common words, from counts over all texts."""
-    words = texts.select(F.explode(F.split("text", SPACES)).alias("word")).where("word != ''")
-    common = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(WORDS)
-    return {r.word.encode(): number for number, r in enumerate(common.collect(), 1)}
-
-
-def _pairs(texts: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """(doc_id, pair, n): each document's different word pairs; ``pair`` has both numbers, 16 bits each."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    class Numbers(dict):
-        def __missing__(self, word: bytes) -> int:
-            return WORDS + 1 + zlib.crc32(word[-3:]) % ENDINGS
-
+def _pairs(texts: DataFrame) -> DataFrame:
+    """(doc_id, first, second, n): each document's different word pairs, by the words' 64-bit hashes; 0 begins a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Numbers(shared.value)
         for batch in batches:
-            pairs, counts = [], []
+            columns, sizes = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))], [0]
             for text in batch.column("text").to_pylist():
-                words = text.encode().split()
-                found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-                before = np.concatenate([[0], found[:-1]]) if words else found
-                different, n = np.unique(before << 16 | found, return_counts=True)
-                pairs.append(different)
-                counts.append(n)
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in pairs])]).astype(np.int32)
-            rows = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate([*pairs, np.empty(0, np.int64)])),
-                 pa.array(np.concatenate([*counts, np.empty(0, np.int64)]).astype(np.int32))], names=["pair", "n"])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), rows)],
-                                             names=["doc_id", "pairs"])
+                found = span_hashes(text.encode().split(), 1)
+                before = np.concatenate([np.zeros(1, np.uint64), found])[:-1]
+                _, at, n = np.unique(mixed(before * np.uint64(31) + found), return_index=True, return_counts=True)
+                columns.append((before[at], found[at], n))
+                sizes.append(len(at))
+            first, second, n = map(np.concatenate, zip(*columns, strict=True))
+            rows = pa.StructArray.from_arrays([pa.array(first.view(np.int64)), pa.array(second.view(np.int64)),
+                                               pa.array(n.astype(np.int32))], names=["first", "second", "n"])
+            ends = pa.array(np.cumsum(sizes).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, rows)], names=["doc_id", "pairs"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return (texts.mapInArrow(count, f"doc_id {kind}, pairs array<struct<pair long, n int>>")
-            .select("doc_id", F.explode_outer("pairs").alias("x")).select("doc_id", "x.pair", "x.n"))
+    return (texts.mapInArrow(count, f"doc_id {kind}, pairs array<struct<first long, second long, n int>>")
+            .select("doc_id", F.explode_outer("pairs").alias("x")).select("doc_id", "x.*"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -74,19 +53,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     log_score 0 and no mean. Rows that share a doc_id are scored as one document.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = _pairs(texts, _vocabulary(texts))
-    counts = saved(pairs.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("n"), F.count("*").alias("docs")),
-                   "language-model")
-    first, second = F.shiftright("pair", 16), F.col("pair").bitwiseAND(0xFFFF)
-    # At most 65,536 rows each, whatever the corpus: the vocabulary bounds them.
-    contexts = counts.groupBy(first.alias("first")).agg(F.sum("n").alias("of_first"))
-    shares = saved(counts.groupBy(second.alias("second")).agg(F.sum("n").alias("of_second")), "language-model")
-    everything = shares.agg(F.sum("of_second")).first()[0] or 1
-    seen = (counts.where("docs > 1").withColumn("first", first).join(F.broadcast(contexts), "first")
-            .select("pair", F.log(F.col("n") / F.col("of_first")).alias("known")))
-    alone = shares.select("second", F.log(BACKOFF * F.col("of_second") / F.lit(everything)).alias("alone"))
-    scored = (pairs.join(seen.hint("shuffle_hash"), "pair", "left").withColumn("second", second)
-              .join(F.broadcast(alone), "second", "left"))
+    pairs = _pairs(texts)
+    counts = saved(pairs.where("second is not null").groupBy("first", "second")
+                   .agg(F.sum("n").alias("n"), F.count("*").alias("docs")), "language-model")
+    contexts = counts.groupBy("first").agg(F.sum("n").alias("of_first"))
+    shares = counts.groupBy("second").agg(F.sum("n").alias("of_second"))
+    everything = counts.agg(F.sum("n")).first()[0] or 1
+    seen = counts.where("docs > 1").join(contexts, "first").select("first", "second", F.log(F.col("n") / F.col("of_first")).alias("score"))
+    alone = (counts.where("docs = 1").join(shares, "second")
+             .select("first", "second", F.log(BACKOFF * F.col("of_second") / F.lit(everything)).alias("score")))
+    scored = pairs.join(seen.union(alone), ["first", "second"], "left")
     sums = scored.groupBy("doc_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_words"),
-                                        F.coalesce(F.sum(F.col("n") * F.coalesce("known", "alone")), F.lit(0.0)).alias("log_score"))
+                                        F.coalesce(F.sum(F.col("n") * F.col("score")), F.lit(0.0)).alias("log_score"))
     return sums.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
