@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def trigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _slices(batch: pa.RecordBatch, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of at most _TEXTS rows and about ``size`` characters."""
     first = total = 0
-    for at, length in enumerate(pa.compute.binary_length(batch.column("text")).to_pylist()):
+    for at, length in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
         if at > first and (total + length > size or at - first == _TEXTS):
             yield batch.slice(first, at - first)
             first, total = at, 0

@@ -9,6 +9,7 @@ from rulelake.llm.fingerprints import compare_with_edits
 from rulelake.llm.fuzzy_lines import drop_repeated_lines
 from rulelake.llm.language_id import identify_languages, learn_languages
 from rulelake.llm.language_model import score_documents
+from rulelake.llm.license_scan import scan_licenses
 from rulelake.llm.mixing import mix_sources, word_count
 from rulelake.llm.near_duplicates import near_duplicates
 from rulelake.llm.packing import pack, token_pieces
@@ -84,3 +85,18 @@ def fuzzy_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document's words are, given the word before, in the language of the whole corpus."""
     return score_documents(read_table(spark, data_dir, "documents"))
+
+
+# Licence phrases that the report counts by themselves.
+COUNTED_NOTICES = ["gnu general public license", "apache license", "cc by", "mit license"]
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, where the main notices stand, and how far the terms restrict reuse."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    main = F.filter("notices", lambda n: n["phrase"].isin(COUNTED_NOTICES))
+    return found.withColumn("main", main).select(
+        "doc_id", "n_words", F.size("main").cast("long").alias("n_base"), F.array_min("main.word").alias("first_word"),
+        F.array_max("main.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("main.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), F.col("restriction").alias("score"))
