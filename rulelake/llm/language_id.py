@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 DIMENSIONS = 1024
 _TEXTS = 256
+_LETTERS = 1_000_000
+_GRAMS = 16_384
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each code point itself if it is a letter, else 0."""
-    points = np.arange(0x110000, dtype=np.int64)
+    points = np.arange(0x110000, dtype=np.int32)
     return np.where(np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool, 0x110000), points, 0)
 
 
@@ -36,36 +38,44 @@ def _letter_vector(letter: int) -> np.ndarray:
 
 def _bound(letters: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """The vectors of n-grams given as rows of numbers into ``letters``."""
-    vectors = np.stack([_letter_vector(x) for x in letters.tolist()])
-    out = vectors[grams[:, -1]]
+    used, places = np.unique(grams, return_inverse=True)
+    places = places.reshape(grams.shape)
+    vectors = np.stack([_letter_vector(x) for x in letters[used].tolist()])
+    out = vectors[places[:, -1]]
     for back in range(1, grams.shape[1]):
-        out *= np.roll(vectors, back, axis=1)[grams[:, -1 - back]]
+        out *= np.roll(vectors, back, axis=1)[places[:, -1 - back]]
     return out
 
 
-def trigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How often each text has each letter trigram (texts x trigrams), and the trigrams' vectors.
+def trigram_sums(texts: list[str], groups: np.ndarray, size: int) -> np.ndarray:
+    """The summed trigram vectors of the texts of each group (``size`` x DIMENSIONS).
 
-    Lower-cased; what lies between letters is one gap, and a trigram has a letter in its middle.
+    Lower-cased; what lies between letters is one gap, and a trigram has a
+    letter in its middle. Trigrams are counted _LETTERS at a time and bound
+    _GRAMS at a time, so that long texts and large alphabets need little memory.
     """
     low = [t.lower() for t in texts]
-    points = np.frombuffer(("\n" + "\n".join(low) + "\n").encode("utf-32-le", "replace"), np.uint32)
-    owner = np.repeat(np.arange(len(low)), [len(t) + 1 for t in low])
-    owner = np.concatenate([[0], owner])
-    found = _letters()[points]
+    found = _letters()[np.frombuffer(("\n" + "\n".join(low) + "\n").encode("utf-32-le", "replace"), np.uint32)]
+    owner = np.repeat(groups.astype(np.int32), [len(t) + 1 for t in low])
     stays = np.ones(len(found), bool)
     stays[1:] = (found[1:] != 0) | (found[:-1] != 0)
-    found, owner = found[stays], owner[stays]
-    letters = np.flatnonzero(np.bincount(found))
-    numbers = np.zeros(letters[-1] + 1, np.int64)
-    numbers[letters] = np.arange(len(letters))
-    found = numbers[found]
-    middle = np.flatnonzero(found[1:-1] != 0) + 1 if letters[0] == 0 else np.arange(0)
-    size = len(letters)
-    keys, which = np.unique((found[middle - 1] * size + found[middle]) * size + found[middle + 1], return_inverse=True)
-    counts = np.bincount(owner[middle] * len(keys) + which, minlength=len(texts) * len(keys)).reshape(len(texts), len(keys))
-    grams = np.stack([keys // (size * size), keys // size % size, keys % size], axis=1)
-    return counts.astype(np.float32), _bound(letters, grams)
+    found, owner = found[stays], np.concatenate([owner[:1], owner])[stays]
+    letters = np.unique(found)
+    sums = np.zeros((size, DIMENSIONS))
+    for first in range(1, len(found) - 1, _LETTERS):
+        numbers = np.searchsorted(letters, found[first - 1:first + _LETTERS + 1])
+        middle = np.flatnonzero(letters[numbers[1:-1]] != 0) + 1
+        keys = (numbers[middle - 1] * len(letters) + numbers[middle]) * len(letters) + numbers[middle + 1]
+        pairs, counts = np.unique(keys * size + owner[first - 1:][middle], return_counts=True)
+        keys, places = np.unique(pairs // size, return_inverse=True)
+        for at in range(0, len(keys), _GRAMS):
+            some = keys[at:at + _GRAMS]
+            inside = slice(*np.searchsorted(places, [at, at + len(some)]))
+            table = np.zeros((size, len(some)), np.float32)
+            table[pairs[inside] % size, places[inside] - at] = counts[inside]
+            grams = np.stack([some // len(letters) ** 2, some // len(letters) % len(letters), some % len(letters)], axis=1)
+            sums += table @ _bound(letters, grams)
+    return sums
 
 
 def _slices(batch: pa.RecordBatch, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
@@ -90,11 +100,9 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in _slices(batch):
-                counts, vectors = trigram_counts(part.column("text").to_pylist())
-                langs = np.array(part.column("lang").to_pylist())
-                names = np.unique(langs)
-                together = np.stack([counts[langs == n].sum(axis=0, dtype=np.float64) for n in names])
-                for name, total in zip(names.tolist(), together @ vectors, strict=True):
+                names, langs = np.unique(part.column("lang").to_pylist(), return_inverse=True)
+                together = trigram_sums(part.column("text").to_pylist(), langs, len(names))
+                for name, total in zip(names.tolist(), together, strict=True):
                     sums[name] = sums.get(name, 0) + total
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
@@ -122,11 +130,10 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch):
-                counts, vectors = trigram_counts(part.column("text").to_pylist())
-                sums = counts @ vectors
+                sums = trigram_sums(part.column("text").to_pylist(), np.arange(part.num_rows), part.num_rows)
                 near = sums @ known.T / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
                 best = near.argmax(axis=1)
-                some = counts.any(axis=1) & bool(profiles)
+                some = sums.any(axis=1) & bool(profiles)
                 score = np.where(some, np.clip(near.max(axis=1), 0, 1), 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(names[np.where(some, best, len(names) - 1)].tolist(), pa.string()),
