@@ -32,20 +32,14 @@ def filter_decisions(decisions: DataFrame, approved: bool = True, min_rate: floa
     return decisions.where(cond)
 
 
-def batch_metrics(decisions: DataFrame, started_ms: int, finished_ms: int) -> dict:
+def batch_metrics(count: int, started_ms: int, finished_ms: int) -> dict:
     """Count, elapsed milliseconds and whole decisions per second of a run
-    whose decisions were written between the two instants."""
-    count = decisions.count() if isinstance(decisions, DataFrame) else int(decisions)
+    that took ``count`` decisions between the two instants."""
     elapsed = max(0, int(finished_ms) - int(started_ms))
     return {"decisions": count, "elapsed_ms": elapsed,
             "decisions_per_second": (count * 1000 // elapsed) if elapsed else None}
 
 
-def throughput(decisions: int, elapsed_ms: int) -> int | None:
-    """Whole decisions per second: ``decisions * 1000 div elapsed_ms``."""
-    return decisions * 1000 // elapsed_ms if elapsed_ms else None
-
-
 def default_kpis() -> dict[str, Column]:
     """The standard decision KPIs."""
     return {

@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -331,22 +331,24 @@ DECISION_COLUMNS = ["valid_data", "approved", "grade", "yearly_interest_rate", "
 
 
 def apply_loan_policy(requests: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
-                      policy: LoanPolicy = LoanPolicy(), keep_inputs: bool = True) -> DataFrame:
+                      policy: LoanPolicy = LoanPolicy(), keep_inputs: bool = True,
+                      observation: Observation | None = None) -> DataFrame:
     """Decide every request row; adds the report, trace and working columns.
 
     The result has one row per input row and the input columns (normalised by
     :func:`loan_inputs`) followed by the decision columns, ``tasks`` (tasks
     entered, in order) and the working values ``score``, ``income_band``,
     ``rate_row``, ``yearly_repayment``, ``grade_row``, ``debt_rejected``,
-    ``credit_rejected`` and ``insurance_row``.
+    ``credit_rejected`` and ``insurance_row``. ``observation`` receives the
+    counts of :func:`observe_decisions` from the first action on the result.
     """
     df = _init_columns(loan_inputs(requests, as_of))
     out = apply_flow(df, loan_tasks(policy), messages_col="messages", fired_col="fired_rules",
                      tasks_col="tasks", sort_within_task=True)
-    return observe_decisions(out)
+    return observe_decisions(out, observation)
 
 
-def observe_decisions(decisions: DataFrame, name: str | None = None) -> DataFrame:
+def observe_decisions(decisions: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Count decisions, valid requests, approvals and approvals above 5% as
     the rows stream past (``DataFrame.observe``), for run reports.
 
@@ -356,9 +358,8 @@ def observe_decisions(decisions: DataFrame, name: str | None = None) -> DataFram
     every rule inlined, which would grow the predicate with each rule that
     reads an earlier result.
     """
-    name = name or f"loan_decisions_{uuid.uuid4().hex[:12]}"
     return decisions.observe(
-        name,
+        observation or f"loan_decisions_{uuid.uuid4().hex[:12]}",
         F.count(F.lit(1)).alias("decisions"),
         F.count_if(F.col("valid_data")).alias("valid"),
         F.count_if(F.col("approved")).alias("approved"),

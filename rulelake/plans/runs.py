@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rulelake.functions.features import ssn_parts
@@ -19,42 +19,75 @@ from rulelake.sources.decisions_io import read_decisions_csv as read_csv_files
 from rulelake.sources.decisions_io import read_decisions_json as read_json_files
 from rulelake.sources.decisions_io import save_decisions, write_decisions_csv, write_decisions_json
 from rulelake.sources.tables import read_table
+from rulelake.sources.tables import stored as stored_table
 
 RUN_COLUMNS = ["file_name", "line_no", "valid_data", "approved", "insurance_required", "monthly_repayment",
                "insurance_rate", "messages"]
 
 
-def decide_request_lines(lines: DataFrame) -> DataFrame:
-    """Decide every readable line of the supported request files."""
-    good = requests_io.readable_requests(lines)
-    return apply_loan_policy(good, DEFAULT_AS_OF)
-
-
-def loan_decision_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_decision_run(spark: SparkSession, data_dir: str, out: str | None = None,
+                      mode: str = "errorifexists") -> DataFrame:
     """Read request files (CSV or JSON lines), decide every readable request,
-    write the decisions and the run report, and return one row per decided line."""
+    write the decisions and the run report, and return one row per decided line.
+
+    Writes decisions.parquet, decisions.json, unreadable lines, rejected files
+    and a report below ``out`` (a new folder by default); ``mode="overwrite"``
+    replaces those of an earlier run. The report's counts are observed while
+    the decisions are written, so nothing is decided or counted twice.
+    """
     ensure_utc(spark)
-    run = fresh_dir(spark, "loan-decision-run")
+    out = out or fresh_dir(spark, "loan-decision-run")
     lines = read_table(spark, data_dir, "request_lines")
-    table = run + "/decisions.parquet"
-    decided = decide_request_lines(lines)
+    seen, counts = Observation(), Observation()
+    parsed = requests_io.parse_request_lines(lines).observe(
+        seen, F.count_if(F.col("reason").isNotNull()).alias("unreadable_lines"))
+    decided = apply_loan_policy(requests_io.readable(parsed), DEFAULT_AS_OF, observation=counts)
     started = int(time.time() * 1000)
-    decided.write.parquet(table)
+    decided.write.mode(mode).parquet(out + "/decisions.parquet")
     finished = int(time.time() * 1000)
     # Decision files are written from the stored run table, so the policy runs once.
-    stored = spark.read.parquet(table)
-    save_decisions(stored.withColumn("request_id", F.xxhash64("file_name", "line_no")), run + "/decisions.json")
-    report = {
-        "rejected_files": [r.file_name for r in requests_io.rejected_files(lines).collect()],
-        "unreadable_lines": requests_io.split_failures(lines)[1].count(),
-        **kpis.batch_metrics(stored, started, finished),
-    }
-    k = kpis.approval_kpis(stored).first()
-    report.update(total=k["total"], approved=k["approved"], approved_above_5pct=k["approved_above_5pct"])
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(run + "/report")
+    stored = spark.read.schema(decided.schema).parquet(out + "/decisions.parquet")
+    save_decisions(stored.withColumn("request_id", F.xxhash64("file_name", "line_no")), out + "/decisions.json", mode=mode)
+    requests_io.split_failures(lines)[1].write.mode(mode).json(out + "/unreadable-lines")
+    requests_io.rejected_files(lines).write.mode(mode).json(out + "/rejected-files")
+    found = counts.get
+    report = {**seen.get, **kpis.batch_metrics(found["decisions"], started, finished), "total": found["decisions"],
+              "approved": found["approved"], "approved_above_5pct": found["approved_above_5pct"]}
+    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode(mode).text(out + "/report")
     return stored.select(*RUN_COLUMNS[:-1], F.array_join("messages", "; ").alias("messages"))
 
 
+ROUND_TRIP_COLUMNS = ["format", "first_name", "last_name", "birth_date", "ssn_area", "ssn_group", "ssn_serial", "zip_code",
+                      "credit_score", "yearly_income", "amount", "start_date", "months", "loan_to_value",
+                      "bankruptcy_filed_on", "spouse_income"]
+
+
+def write_requests_round_trip(spark: SparkSession, data_dir: str, out: str | None = None,
+                              mode: str = "errorifexists") -> DataFrame:
+    """Write the current requests as CSV and as JSON lines, and read both back from the files.
+
+    Requests that CSV cannot hold are written to ``out``/set-aside instead.
+    """
+    ensure_utc(spark)
+    out = out or fresh_dir(spark, "request-files")
+    requests = stored_table(load_current_requests(spark, data_dir, ["start_date", "spouse"]), "current-requests")
+    back = []
+    for fmt in ("csv", "json"):
+        unfit = requests_io.write_requests(requests, f"{out}/requests.{fmt}", fmt, mode=mode)
+        if fmt == "csv":
+            requests_io.request_json_lines(unfit).write.mode(mode).text(f"{out}/set-aside")
+        back.append(requests_io.read_requests(spark, f"{out}/requests.{fmt}", fmt))
+    return back[0].unionByName(back[1]).select(*ROUND_TRIP_COLUMNS)
+
+
+def read_request_file(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Every line of a request file (``fmt`` is csv or json) as a typed request with its line number."""
+    ensure_utc(spark)
+    lines = requests_io.read_request_files(spark, path).withColumn("format", F.lit(fmt))
+    typed = requests_io.typed_requests(requests_io.parse_request_lines(lines))
+    return typed.select("format", "line_no", "readable", *ROUND_TRIP_COLUMNS[1:-2])
+
+
 def split_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request lines that cannot be read, with the reason."""
     lines = read_table(spark, data_dir, "request_lines")
