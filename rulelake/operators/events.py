@@ -10,6 +10,8 @@ shuffle, and the same code runs on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,9 +166,10 @@ def payload_prefix(source_id: Column) -> Column:
     return F.coalesce(F.when(source_id.isNotNull(), prefix), F.lit(""))
 
 
-def events_to_timeseries(events: DataFrame) -> DataFrame:
+def events_to_timeseries(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw envelopes in the time-series form: header columns, one flat payload
-    map and the task and rule name arrays (pre-order, root first)."""
+    map and the task and rule name arrays (pre-order, root first). Columns to
+    ``keep`` follow unchanged."""
     prefix = payload_prefix(F.col("source.id"))
 
     def flat(payload: str, part: str) -> Column:
@@ -187,7 +190,7 @@ def events_to_timeseries(events: DataFrame) -> DataFrame:
         F.map_from_entries(F.concat("__in", "__out")).alias("data"),
         F.when(has_trace, F.transform(tasks, lambda n: n["name"])).alias("task_names"),
         F.when(has_trace, F.transform(tasks, lambda n: n["end_ms"] - n["start_ms"])).alias("task_durations"),
-        F.when(has_trace, F.transform(rules, lambda n: n["name"])).alias("rule_names"),
+        F.when(has_trace, F.transform(rules, lambda n: n["name"])).alias("rule_names"), *keep,
     )
 
 

@@ -14,11 +14,12 @@ with the SSN in parts and dates as epoch milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rulelake.functions.features import ssn_parts
+from rulelake.operators.numbering import number_rows
 from rulelake.sources.decisions_io import REQUEST, request_record
 from rulelake.sources.schemas import BANKRUPTCY, SPOUSE
 from rulelake.sources.tables import stored
@@ -159,12 +160,9 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     lines = stored(spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "request-lines")
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # The lines of a block were read one after another, so their places have no gaps.
-    blocks = (lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-              .select("file_name", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
-    return lines.join(blocks, ["file_name", "block"]).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    numbered = number_rows(lines, "file_name", F.col("block"), "before")
+    return numbered.select("file_name", (F.col("before") + 1).alias("line_no"), "line")
 
 
 def typed_requests(parsed: DataFrame) -> DataFrame:
