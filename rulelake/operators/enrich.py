@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulelake.functions.features import date_lit, digits_only, ssn_parts, whole_years
+from rulelake.sources.tables import stored
 
 
 def normalize_borrowers(df: DataFrame, ssn_col: str = "ssn") -> DataFrame:
@@ -43,23 +44,31 @@ def date_features(df: DataFrame, as_of: dt.date | str, birth_col: str = "birth_d
     })
 
 
+# Dictionaries of so many labels together are looked up as one map.
+MAP_LABELS = 2_000
+
+
 def encode_categories(df: DataFrame, columns: Sequence[str], suffix: str = "_code") -> DataFrame:
     """Replace text labels with integer codes.
 
     A label's code is its 0-based position among the column's distinct
-    trimmed, lower-cased values in code-point order; null stays null.  The
-    dictionaries (one row per column and distinct label) are built by one
-    distributed aggregation and joined back per column, as the planner sees fit
-    for their size.
+    trimmed, lower-cased values in code-point order; null stays null.  One
+    aggregation collects the distinct labels of all columns. Few labels are
+    handed to the rows as a map; more than MAP_LABELS are joined column by
+    column, as the planner sees fit for their size.
     """
-    from pyspark.sql import Window
-
     norm = {c: F.lower(F.trim(F.col(c))) for c in columns}
     labels = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), norm[c].alias("label"))
                                             for c in columns])).alias("e"))
               .select("e.column", "e.label").where(F.col("label").isNotNull()).distinct())
-    ranked = labels.withColumn(
-        "code", (F.dense_rank().over(Window.partitionBy("column").orderBy("label")) - 1).cast("int"))
+    ranked = stored(labels.withColumn(
+        "code", (F.dense_rank().over(Window.partitionBy("column").orderBy("label")) - 1).cast("int")), "category-codes")
+    if ranked.limit(MAP_LABELS + 1).count() <= MAP_LABELS:
+        codes = ranked.agg(F.map_from_entries(F.collect_list(F.struct(F.struct("column", "label"), "code")))).scalar()
+        known = df.withColumn("_codes", codes)
+        return known.withColumns({
+            f"{c}{suffix}": F.try_element_at("_codes", F.struct(F.lit(c).alias("column"), norm[c].alias("label")))
+            for c in columns}).drop("_codes")
     out = df
     for c in columns:
         d = ranked.where(F.col("column") == c).select(F.col("label").alias(f"__l_{c}"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rulelake.functions.payloads import payload_leaves
+from rulelake.functions.payloads import KINDS, payload_leaves, payload_members
 
 MAX_TRACE_DEPTH = 8
 
@@ -205,6 +205,20 @@ def count_keys(series: DataFrame, map_col: str = "data") -> DataFrame:
             .groupBy("key").agg(F.count(F.lit(1)).alias("events")))
 
 
+def payload_fields(events: DataFrame) -> DataFrame:
+    """Which fields the payloads of each ruleset hold, how often, and how many of them are of each kind.
+
+    One row per ruleset_path, side (``in`` or ``out``) and path; payloads that
+    cannot be read are counted under a null path.
+    """
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(payload).alias("payload"))
+                                for side, payload in (("in", "input_parameters"), ("out", "output_parameters"))]))
+    payloads = events.select(F.col("source.id").alias("ruleset_path"), sides.alias("of")).select("ruleset_path", "of.*")
+    found = payloads.select("ruleset_path", "side", F.explode(payload_members("payload")).alias("m"))
+    return found.groupBy("ruleset_path", "side", F.col("m.path").alias("path")).agg(
+        F.count("*").alias("fields"), *[F.count_if(F.col("m.kind") == kind).alias(f"{kind}s") for kind in KINDS])
+
+
 def task_durations(raw_events: DataFrame, series: DataFrame) -> DataFrame:
     """Executions, total, mean and max milliseconds per task name, from raw
     trace task nodes and from the time-series name/duration arrays."""

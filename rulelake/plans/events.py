@@ -45,6 +45,11 @@ def events_to_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
         "input_parameters", "output_parameters", "decision_events"))
 
 
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payload fields each ruleset sends and receives, how often and of which kind."""
+    return ev.payload_fields(_distinct_raw(spark, data_dir, "source", "input_parameters", "output_parameters"))
+
+
 def rekey_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-series events with ``::`` separated payload keys."""
     series = read_table(spark, data_dir, "series_events")
