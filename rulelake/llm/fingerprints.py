@@ -82,13 +82,16 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     have no next document, and their copy loses its last quarter.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below take the same rows by the same key, so that Spark shuffles the texts once.
+    known = texts.where("doc_id is not null")
     lengths = texts.select(F.col("doc_id").alias("previous_id"), F.floor(F.char_length("text") / 4).cast("int").alias("taken")).groupBy("previous_id").agg(F.max("taken").alias("taken"))
     followers = _followers(docs).join(lengths, "previous_id")
-    following = (with_sketch(texts.join(followers, "doc_id"), "text", "next")
+    following = (with_sketch(known.join(followers, "doc_id"), "text", "next")
                  .select(F.col("previous_id").alias("doc_id"), F.expr("substring(text, 1, taken)").alias("beginning"),
                          "next", "next_whole").distinct())
     taken = F.floor(F.col("n_chars") / 4).cast("int")
-    both = (texts.join(following, "doc_id", "left").withColumn("n_chars", F.char_length("text").cast("long"))
+    both = (known.join(following, "doc_id", "left")
+            .unionByName(texts.where("doc_id is null"), allowMissingColumns=True).withColumn("n_chars", F.char_length("text").cast("long"))
             .withColumn("edited_text", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - taken).cast("int")),
                                                 F.coalesce("beginning", F.lit("")))))
     sketched = with_sketch(with_sketch(both, "text", "own"), "edited_text", "edited")
