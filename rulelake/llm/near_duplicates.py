@@ -5,8 +5,8 @@ smallest hash of each bin is kept and empty bins borrow from others. Documents
 that agree in a band of the sketch share a bucket; a bucket links its members
 to one centre only, so links grow with the documents and not with their pairs.
 Links are confirmed on the full shingle sets. Documents whose buckets still
-hold several groups are then tied by their rarest shingles as well, which
-finds links that the centres missed.
+hold several groups are then tied by their rarest shingles as well, and where
+that leaves several groups around a shingle, all their documents are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from rulelake.llm.words import mixed, span_hashes
 BINS = 128
 # Chance that two documents just at the threshold share no bucket.
 MISSED = 1e-6
+# Documents that are compared with each other at a time, about.
+TILE = 256
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -113,29 +115,91 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _missed_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share one of their rarest shingles.
+def _rare_lists(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The documents of each of their rarest shingles: doc_id, grp and shingle.
 
     Two sets over the threshold share so much that, with all shingles in one
     order, the first few of each (those that they can afford to lose, and one
     more) have a member in common. Rarest first, documents that were copied
-    from each other meet at the changes that only they have. Each shingle
-    ties its documents to the first and the last of them.
+    from each other meet at the changes that only they have.
     """
     each = sets.join(groups, "doc_id").select("doc_id", "grp", F.size("shingles").alias("n"), "shingles")
     flat = each.select("doc_id", F.explode("shingles").alias("shingle"))
     ranked = (flat.join(flat.groupBy("shingle").agg(F.count("*").alias("docs")), "shingle")
               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("docs", "shingle"))).alias("ranked")))
     spare = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    lists = (ranked.join(each.select("doc_id", "grp", "n"), "doc_id")
-             .select("doc_id", "grp", F.explode(F.slice("ranked", 1, spare)).alias("x"))
-             .where("x.docs > 1").select("doc_id", "grp", F.col("x.shingle").alias("shingle")))
-    ends = lists.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                        F.min("grp").alias("one"), F.max("grp").alias("other")).where("one < other")
-    return (lists.join(ends, "shingle").select("doc_id", F.explode(F.array("low", "high")).alias("b"))
+    return (ranked.join(each.select("doc_id", "grp", "n"), "doc_id")
+            .select("doc_id", "grp", F.explode(F.slice("ranked", 1, spare)).alias("x"))
+            .where("x.docs > 1").select("doc_id", "grp", F.col("x.shingle").alias("shingle")))
+
+
+def _several_groups(lists: DataFrame) -> DataFrame:
+    """The shingles whose documents are of several groups, with the first and the last document."""
+    return lists.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("grp").alias("one"),
+                                        F.max("grp").alias("other")).where("one < other").select("shingle", "low", "high")
+
+
+def _pairs_with_ends(lists: DataFrame) -> DataFrame:
+    """Each document with the first and the last of its lists that hold several groups."""
+    return (lists.join(_several_groups(lists), "shingle").select("doc_id", F.explode(F.array("low", "high")).alias("b"))
             .where("doc_id != b").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
+def _joining_links(docs: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) between similar documents that join all groups which any such link joins."""
+    shingles = docs.column("shingles").combine_chunks()
+    sizes = np.diff(shingles.offsets.to_numpy())
+    ids, groups = docs.column("doc_id").to_numpy(), docs.column("grp").to_numpy()
+    _, numbers, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(ids)), sizes)[counts[numbers] > 1]
+    _, numbers = np.unique(numbers[counts[numbers] > 1], return_inverse=True)
+    order = np.argsort(numbers, kind="stable")
+    owners, numbers = owners[order], numbers[order]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, int(numbers[-1]) + 1 if len(numbers) else 0, 4096):
+        inside = slice(*np.searchsorted(numbers, [first, first + 4096]))
+        table = np.zeros((len(ids), 4096), np.float32)
+        table[owners[inside], numbers[inside] - first] = 1
+        shared += table @ table.T
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    one, other = np.nonzero(np.triu(similar & (groups[:, None] != groups[None, :]), 1))
+    joined: dict[int, int] = {}
+
+    def find(group: int) -> int:
+        while group in joined:
+            group = joined[group]
+        return group
+
+    links = []
+    for x, y in zip(one.tolist(), other.tolist(), strict=True):
+        low, high = sorted((find(int(groups[x])), find(int(groups[y]))))
+        if low != high:
+            joined[high] = low
+            links.append((int(ids[x]), int(ids[y])))
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_within_families(sets: DataFrame, lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The links that still join groups among documents with a rare shingle in common.
+
+    Lists of several groups that have documents in common make up a family. Its
+    documents are dealt into tiles, and each two tiles are compared in a task
+    of their own, which returns only links that join groups: they grow with
+    the documents, and no task gets a whole family.
+    """
+    now = lists.drop("grp").join(groups, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id"))
+    several = saved(now.join(_several_groups(now), "shingle").select("doc_id", "grp", "low"), "near-duplicates")
+    families = connected_components(several.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    members = several.select("doc_id", "grp").distinct().join(families.toDF("doc_id", "family"), "doc_id")
+    tiles = members.groupBy("family").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    dealt = members.join(tiles, "family").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    each = dealt.select("doc_id", "grp", "family", "tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("with"))
+    parts = each.select("doc_id", "grp", "family", F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("other"))
+    return (parts.join(sets, "doc_id").groupBy("family", "one", "other")
+            .applyInArrow(lambda docs: _joining_links(docs, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets overlap by ``percent`` in a hundred or more (Jaccard).
 
@@ -165,8 +229,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     mixed_buckets = groups.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
     unsettled = saved(groups.join(mixed_buckets, "bucket", "left_semi").select("doc_id", "grp").distinct(),
                       "near-duplicates")
-    more = _confirmed(saved(_missed_pairs(sets, unsettled, percent), "near-duplicates"), sets, percent)
-    found = connected_components(links.union(more)).withColumnRenamed("node", "first")
+    lists = saved(_rare_lists(sets, unsettled, percent), "near-duplicates")
+    links = saved(links.union(_confirmed(_pairs_with_ends(lists), sets, percent)), "near-duplicates")
+    groups = connected_components(links).toDF("doc_id", "grp")
+    links = links.union(_links_within_families(sets, lists, groups, percent))
+    found = connected_components(links).withColumnRenamed("node", "first")
     by_class = classes.join(found, "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(by_class, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
