@@ -38,8 +38,11 @@ def loan_decision_run(spark: SparkSession, data_dir: str, out: str | None = None
     ensure_utc(spark)
     out = out or fresh_dir(spark, "loan-decision-run")
     lines = read_table(spark, data_dir, "request_lines")
+    # Spark ML fails in a session that has ever been read from with an Observation, so the counts are taken in another.
+    counting = spark.newSession()
+    ensure_utc(counting)
     seen, counts = Observation(), Observation()
-    parsed = requests_io.parse_request_lines(lines).observe(
+    parsed = requests_io.parse_request_lines(read_table(counting, data_dir, "request_lines")).observe(
         seen, F.count_if(F.col("reason").isNotNull()).alias("unreadable_lines"))
     decided = apply_loan_policy(requests_io.readable(parsed), DEFAULT_AS_OF, observation=counts)
     started = int(time.time() * 1000)

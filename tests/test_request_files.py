@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from rulelake.plans import runs
+from rulelake.plans import models, runs
 from rulelake.plans.loans import load_current_requests
 from rulelake.sources import requests_io
 
@@ -121,3 +121,9 @@ def test_run_report_counts_once_observed(spark, sf0001, tmp_path):
     assert report["decisions"] == report["total"] == count
     assert report["approved"] == again.where("approved").count()
     assert report["unreadable_lines"] == runs.split_failures(spark, sf0001).count()
+
+
+def test_models_train_after_a_run(spark, sf0001):
+    """The live counts of a run leave nothing behind that Spark ML cannot serialise."""
+    runs.loan_decision_run(spark, sf0001)
+    assert models.credit_risk_model(spark, sf0001).count() > 0
