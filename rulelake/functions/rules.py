@@ -154,7 +154,7 @@ def _sql_literal(value: Any) -> str | None:
     if isinstance(value, float):
         if value != value or value in (float("inf"), float("-inf")):
             return None
-        return repr(value) + "D"
+        return repr(float(value)) + "D"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return None
@@ -269,13 +269,19 @@ def _apply_rule(df: DataFrame, rule: Rule, guard: Column | None, trace: _Trace,
     return df.withColumns(updates)
 
 
-def _chosen_value(chosen: Column, values: list[Column], constant: bool) -> Column:
-    """The value of row number ``chosen``. Computed values of other rows are never evaluated."""
-    if constant:
-        return F.try_element_at(F.array(*values), chosen)
-    cases = F.when(chosen == 1, values[0])
-    for number, value in enumerate(values[1:], 2):
-        cases = cases.when(chosen == number, value)
+def _chosen_value(chosen: str, values: list[ColumnLike]) -> Column:
+    """The value of the row whose number is in column ``chosen``. Computed values of other rows are never evaluated.
+
+    Literals and SQL are parsed in a single call, others are built column by column.
+    """
+    texts = [value if isinstance(value, str) else _sql_literal(value) for value in values]
+    if None not in texts:
+        if any(isinstance(value, str) for value in values):
+            return F.expr(f"CASE {chosen} {' '.join(f'WHEN {k} THEN {text}' for k, text in enumerate(texts, 1))} END")
+        return F.expr(f"try_element_at(array({', '.join(texts)}), {chosen})")
+    cases = F
+    for number, value in enumerate(values, 1):
+        cases = cases.when(F.col(chosen) == number, as_column(value))
     return cases
 
 
@@ -291,20 +297,13 @@ def _apply_table(df: DataFrame, table: DecisionTable, guard: Column | None, trac
     chosen = F.col(idx_name)
     updates: dict[str, Column] = {}
     for target in table.output_columns():
-        values = []
-        constant = all(target in row.outputs and not isinstance(row.outputs[target], Column) for row in table.rows)
-        for row in table.rows:
-            if target in row.outputs:
-                values.append(as_column(row.outputs[target]))
-            else:
-                values.append(F.col(target) if target in df.columns else F.lit(None))
         current = F.col(target) if target in df.columns else F.lit(None)
-        updates[target] = F.when(chosen.isNull(), current).otherwise(_chosen_value(chosen, values, constant))
+        values = [row.outputs.get(target, current) for row in table.rows]
+        updates[target] = F.when(chosen.isNull(), current).otherwise(_chosen_value(idx_name, values))
     if any(row.message is not None for row in table.rows):
         msg_name = trace.new("m")
-        values = [as_column(row.message).cast("string") if row.message is not None else F.lit(None).cast("string")
-                  for row in table.rows]
-        updates[msg_name] = _chosen_value(chosen, values, not any(isinstance(row.message, Column) for row in table.rows))
+        values = ["NULL" if row.message is None else row.message for row in table.rows]
+        updates[msg_name] = _chosen_value(idx_name, values).cast("string")
         trace.messages.append(msg_name)
     if table.row_column:
         updates[table.row_column] = chosen

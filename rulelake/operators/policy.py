@@ -185,23 +185,11 @@ def _init_task() -> Task:
 
 
 def _init_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "valid_data": F.lit(True),
-        "approved": F.lit(False),
-        "insurance_required": F.lit(False),
-        "insurance_rate": F.lit(0.0),
-        "yearly_interest_rate": F.lit(0.0),
-        "monthly_repayment": F.lit(0.0),
-        "yearly_repayment": F.lit(0.0),
-        "grade": F.lit(None).cast("string"),
-        "score": F.lit(None).cast("int"),
-        "income_band": F.lit(None).cast("int"),
-        "rate_row": F.lit(None).cast("int"),
-        "grade_row": F.lit(None).cast("int"),
-        "insurance_row": F.lit(None).cast("int"),
-        "debt_rejected": F.lit(False),
-        "credit_rejected": F.lit(False),
-    })
+    flags = ["approved", "insurance_required", "debt_rejected", "credit_rejected"]
+    numbers = ["insurance_rate", "yearly_interest_rate", "monthly_repayment", "yearly_repayment"]
+    unset = ["score", "income_band", "rate_row", "grade_row", "insurance_row"]
+    return df.withColumns({"valid_data": F.lit(True), "grade": F.lit(None).cast("string"), **dict.fromkeys(flags, F.lit(False)),
+                           **dict.fromkeys(numbers, F.lit(0.0)), **dict.fromkeys(unset, F.lit(None).cast("int"))})
 
 
 def validation_task(p: LoanPolicy = LoanPolicy()) -> Task:
@@ -221,13 +209,13 @@ def validation_task(p: LoanPolicy = LoanPolicy()) -> Task:
 
 
 def income_table(p: LoanPolicy = LoanPolicy()) -> DecisionTable:
-    rows = [TableRow({"yearly_income": band}, {"score": F.col("score") + F.lit(points)})
+    rows = [TableRow({"yearly_income": band}, {"score": f"score + {points}"})
             for band, points in zip(_split_bands(p.income_splits), p.income_points)]
     return DecisionTable("computation.salary2score", rows, row_column="income_band")
 
 
 def bankruptcy_table(p: LoanPolicy = LoanPolicy()) -> DecisionTable:
-    rows = [TableRow({"has_bankruptcy": True, "bankruptcy_years": band}, {"score": F.col("score") + F.lit(points)})
+    rows = [TableRow({"has_bankruptcy": True, "bankruptcy_years": band}, {"score": f"score + {points}"})
             for band, points in zip(_split_bands(p.bankruptcy_splits), p.bankruptcy_points)]
     return DecisionTable("computation.bankruptcyScore", rows)
 
@@ -258,8 +246,8 @@ def grade_table(p: LoanPolicy = LoanPolicy()) -> DecisionTable:
     for repay in _split_bands(p.repayment_splits):
         for score in _score_bands(p.score_splits):
             grade = p.grade_grid[k]
-            rows.append(TableRow({"yearly_repayment": repay, "score": score}, {"grade": F.lit(grade)},
-                                 message=F.lit(GRADE_MESSAGES[grade])))
+            rows.append(TableRow({"yearly_repayment": repay, "score": score}, {"grade": f"'{grade}'"},
+                                 message=f"'{GRADE_MESSAGES[grade]}'"))
             k += 1
     return DecisionTable("eligibility.grade", rows, row_column="grade_row")
 

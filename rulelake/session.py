@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution for
-# shuffle sizing and skew, and no web UI.
+# shuffle sizing and skew, and no web UI. Policies are built from thousands of
+# column expressions; looking up the source line of each for error messages
+# takes longer than building them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +24,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
