@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +13,15 @@ from rulelake.plans.datasets import CATEGORICAL, NUMERIC
 from rulelake.session import fresh_dir
 from rulelake.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 OFFER_CATEGORICAL = ["product_family"]
 OFFER_NUMERIC = ["client_age", "client_income", "client_retired", "client_gender", "age_margin", "income_margin"]
 
 
+def _write_report(spark: SparkSession, job: str, **figures: float) -> None:
+    """Write figures on a model as JSON text to a new folder below ``rulelake/<job>`` in ``spark.checkpoint.dir``."""
+    spark.createDataFrame([(json.dumps(figures),)], "value string").coalesce(1).write.text(fresh_dir(spark, job) + "/report")
+
+
 def credit_risk_scores(spark: SparkSession, data_dir: str):
     """Scored profiles and the hold-out AUC (hold-out: ``profile_id % 5 == 0``)."""
     profiles = read_table(spark, data_dir, "credit_profiles")
@@ -31,9 +33,13 @@ def credit_risk_scores(spark: SparkSession, data_dir: str):
 
 
 def credit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that each credit profile is a risk, learned on the non-hold-out rows."""
+    """Probability that each credit profile is a risk, learned on the non-hold-out rows.
+
+    The area under the ROC curve over the hold-out is reported below
+    ``rulelake/credit-risk`` in ``spark.checkpoint.dir``.
+    """
     scored, auc = credit_risk_scores(spark, data_dir)
-    log.info("credit risk hold-out AUC %.4f", auc)
+    _write_report(spark, "credit-risk", holdout_auc=auc)
     return scored.select("profile_id", F.col("score").alias("risk_probability"),
                          F.when(F.col("score") >= 0.5, F.lit("Risk")).otherwise(F.lit("No Risk"))
                          .alias("predicted_risk"))
@@ -56,9 +62,13 @@ def offer_scores(spark: SparkSession, data_dir: str):
 
 
 def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceptance probability of every testing offer, learned on the training offers."""
+    """Acceptance probability of every testing offer, learned on the training offers.
+
+    The area under the ROC curve over the labelled testing offers is reported
+    below ``rulelake/offer-acceptance`` in ``spark.checkpoint.dir``.
+    """
     scored, auc = offer_scores(spark, data_dir)
-    log.info("offer acceptance testing AUC %.4f", auc)
+    _write_report(spark, "offer-acceptance", testing_auc=auc)
     return scored.select("offer_id", F.col("score").alias("acceptance_probability"))
 
 
@@ -84,8 +94,6 @@ def product_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "client_id", "product_id", F.col("score").alias("propensity_score"))
     tested = offers.where("split = 'testing' and accepted is not null").select(
         "client_id", "product_id", F.col("accepted").cast("double").alias("label")).join(scored, ["client_id", "product_id"])
-    report = {"testing_auc": holdout_auc(tested, probability="propensity_score")}
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(
-        fresh_dir(spark, "product-recommendations") + "/report")
+    _write_report(spark, "product-recommendations", testing_auc=holdout_auc(tested, probability="propensity_score"))
     best_first = Window.partitionBy("client_id").orderBy(F.desc("propensity_score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(best_first))
