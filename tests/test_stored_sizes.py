@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rulelake.plans import runs
+from rulelake.plans import coverage, runs
 from rulelake.session import checkpoint_root
 from rulelake.sources import decisions_io
 from rulelake.sources.generate import generate_requests
@@ -39,3 +39,11 @@ def test_reloaded_decisions_take_a_small_part_of_their_text(spark, folder, monke
     path, = folders(spark, "decisions-json") - before
     assert share_of_text(spark, f"{path}/decisions.json") < 0.2
     assert len(glob.glob(f"{path}/decisions.json/part-*")) >= 10
+
+
+def test_coverage_reads_compressed_decisions(spark, folder):
+    before = folders(spark, "decisions-json")
+    found = coverage.stored_decision_coverage(spark, folder).select("rule", "fired", "not_fired")
+    assert sorted(found.collect()) == sorted(coverage.rule_coverage_run(spark, folder).select(*found.columns).collect())
+    path, = folders(spark, "decisions-json") - before
+    assert share_of_text(spark, f"{path}/decisions.json") < 0.2
