@@ -49,9 +49,8 @@ def _instant(text: Column) -> Column:
     return F.nullif(text, F.lit("")).try_cast("timestamp")
 
 
-def _parse_csv(line: Column, nulls: bool) -> tuple[Column, Column]:
-    """(request struct, failure reason) of a CSV line; with ``nulls`` every field may be empty."""
-    parts = F.split(line, ", ", -1)
+def _parse_csv(line: Column, parts: Column, nulls: bool) -> tuple[Column, Column]:
+    """(request struct, failure reason) of a CSV line and its fields; with ``nulls`` every field may be empty."""
     fields = {name: parts[i] for i, name in enumerate(CSV_FIELDS)}
     ints = {n: fields[n].try_cast("int") for n in INT_FIELDS}
     ltv = fields["loan_to_value"].try_cast("double")
@@ -78,9 +77,8 @@ def _parse_csv(line: Column, nulls: bool) -> tuple[Column, Column]:
     return request, reason
 
 
-def _parse_json(line: Column) -> tuple[Column, Column]:
-    """(request struct, failure reason) of a JSON line."""
-    parsed = F.from_json(line, JSON_REQUEST)["request"]
+def _parse_json(line: Column, parsed: Column) -> tuple[Column, Column]:
+    """(request struct, failure reason) of a JSON line and its record."""
     b = parsed["borrower"]
     loan = F.coalesce(parsed["loanRequest"], parsed["loan"])
     reason = (F.when(F.trim(line) == "", F.lit("blank line"))
@@ -123,13 +121,17 @@ def parse_request_lines(lines: DataFrame, nulls: bool = False) -> DataFrame:
     CSV numbers and dates may be missing only with ``nulls``.
     """
     fmt = F.col("format") if "format" in lines.columns else file_format(F.col("file_name"))
-    csv_req, csv_reason = _parse_csv(F.col("line"), nulls)
-    json_req, json_reason = _parse_json(F.col("line"))
+    csv_req, csv_reason = _parse_csv(F.col("line"), F.col("_fields"), nulls)
+    json_req, json_reason = _parse_json(F.col("line"), F.col("_record"))
     is_csv = F.col("format") == "csv"
     reason = F.when(F.col("line").isNull(), F.lit("blank line")).otherwise(F.when(is_csv, csv_reason).otherwise(json_reason))
+    # As columns of their own, the fields and the record of a line are read once and not again for each value.
     return (lines.withColumn("format", fmt).where(F.col("format").isNotNull())
+            .withColumns({"_fields": F.when(is_csv, F.split("line", ", ", -1)),
+                          "_record": F.when(~is_csv, F.from_json("line", JSON_REQUEST)["request"])})
             .withColumn("reason", reason)
-            .withColumn("request", F.when(F.col("reason").isNull(), F.when(is_csv, csv_req).otherwise(json_req))))
+            .withColumn("request", F.when(F.col("reason").isNull(), F.when(is_csv, csv_req).otherwise(json_req)))
+            .drop("_fields", "_record"))
 
 
 def readable(parsed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rulelake.plans import coverage, runs
 from rulelake.session import checkpoint_root
-from rulelake.sources import decisions_io
+from rulelake.sources import decisions_io, requests_io
 from rulelake.sources.generate import generate_requests
 from rulelake.sources.schemas import APPLICATIONS
 
@@ -47,3 +47,9 @@ def test_coverage_reads_compressed_decisions(spark, folder):
     assert sorted(found.collect()) == sorted(coverage.rule_coverage_run(spark, folder).select(*found.columns).collect())
     path, = folders(spark, "decisions-json") - before
     assert share_of_text(spark, f"{path}/decisions.json") < 0.2
+
+
+def test_json_lines_are_parsed_once_for_all_fields(spark):
+    lines = spark.createDataFrame([("{}",)], "line string").withColumn("format", F.lit("json"))
+    plan = requests_io.typed_requests(requests_io.parse_request_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
