@@ -11,6 +11,7 @@ from rulelake.session import checkpoint_root
 from rulelake.sources import decisions_io, requests_io
 from rulelake.sources.generate import generate_requests
 from rulelake.sources.schemas import APPLICATIONS
+from rulelake.streaming import jobs
 
 
 @pytest.fixture
@@ -53,3 +54,17 @@ def test_json_lines_are_parsed_once_for_all_fields(spark):
     lines = spark.createDataFrame([("{}",)], "line string").withColumn("format", F.lit("json"))
     plan = requests_io.typed_requests(requests_io.parse_request_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_the_topic_orders_arrivals_and_not_their_events(spark, folder):
+    rulesets = spark.createDataFrame([], "ruleset_id long, path string, deployment string, ruleset_name string, version string, "
+                                         "deployed_at timestamp, retired_at timestamp")
+    before = folders(spark, "topic-batch")
+    jobs.publish_to_topic(spark, f"{folder}/applications.parquet", rulesets, f"{folder}/topic", f"{folder}/state").awaitTermination()
+    events = jobs.read_topic(spark, f"{folder}/topic").collect()
+    for partition in range(4):
+        mine = sorted((e for e in events if e.partition == partition), key=lambda e: e.offset)
+        assert [e.offset for e in mine] == list(range(len(mine))) and mine == sorted(mine, key=lambda e: e.received_at)
+    assert len(events) == 1000 and all(e.outputs_json for e in events)
+    for path in folders(spark, "topic-batch") - before:
+        assert not {"outputs_json", "trace_json", "notes"} & set(spark.read.parquet(path).columns)
